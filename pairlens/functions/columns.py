@@ -58,11 +58,16 @@ def bar_time_on_or_after(start_date, bar_time: str = "bar_time") -> Column:
     return F.col(bar_time) >= F.lit(date_text(start_date))
 
 
+def trimmed_upper(col: str | Column) -> Column:
+    """Text trimmed of leading and trailing Unicode white space, upper cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.upper(F.regexp_replace(c, _TRIM_PATTERN, ""))
+
+
 def normalized_ticker(col: str | Column) -> Column:
     """A typed symbol as users mean it: trimmed of Unicode white space and upper
     cased; empty text becomes null."""
-    c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.upper(F.regexp_replace(c, _TRIM_PATTERN, ""))
+    trimmed = trimmed_upper(col)
     return F.when(trimmed != "", trimmed)
 
 

@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlens.functions.columns import DEFAULT_START_DATE
-from pairlens.operators import bars, pairs as pr, series, yearly as yr
+from pairlens.operators import (
+    bars,
+    leagues,
+    news,
+    pairs as pr,
+    profiles as pf,
+    quality,
+    reports,
+    requests as rq,
+    series,
+    yearly as yr,
+)
+from pairlens.plans import compare
+from pairlens.session import checkpoint_root
 from pairlens.sources.tables import read_table
 
 
@@ -24,6 +37,18 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "comparison_requests")
 
 
+def _profile_rows(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "profile_payloads")
+
+
+def _news_rows(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "news_payloads")
+
+
+def _profiles(spark: SparkSession, base: str) -> DataFrame:
+    return pf.latest_profiles(_profile_rows(spark, base))
+
+
 def _closes(spark: SparkSession, base: str, start_date=DEFAULT_START_DATE) -> DataFrame:
     return bars.clean_closes(_prices(spark, base), start_date)
 
@@ -173,3 +198,177 @@ def cumulative_return_job(spark: SparkSession, base: str) -> DataFrame:
 def growth_top_k_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ten tickers where 100 grew the most."""
     return series.growth_top_k(_closes(spark, base), k)
+
+
+# --- bars and feed audits ----------------------------------------------------
+
+def ingest_price_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """The clean daily price table: one row per ticker and trading date."""
+    return bars.latest_bars(_prices(spark, base))
+
+
+def corporate_actions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every split and dividend of the winning bars."""
+    return quality.corporate_actions(bars.latest_bars(_prices(spark, base)))
+
+
+def price_revisions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bars whose delivered copies disagree on the close."""
+    return quality.price_revisions(_prices(spark, base))
+
+
+def price_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker counts of dirt in the raw bar feed."""
+    return quality.price_quality_report(_prices(spark, base))
+
+
+def missing_trading_days_job(spark: SparkSession, base: str) -> DataFrame:
+    """Weekdays inside each ticker's history without a usable close."""
+    return quality.missing_trading_days(bars.winning_closes(_prices(spark, base)))
+
+
+def delisted_tickers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers whose bars stopped well before the rest of the market."""
+    return quality.delisted_tickers(bars.close_series(_prices(spark, base)))
+
+
+# --- profiles and news -------------------------------------------------------
+
+def ingest_profiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """The latest valid profile of every ticker as a flat table."""
+    return _profiles(spark, base)
+
+
+def profile_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Validity intervals of each ticker's name, sector and industry."""
+    return pf.profile_history(_profile_rows(spark, base))
+
+
+def pair_names_job(spark: SparkSession, base: str) -> DataFrame:
+    """Display names of both sides of every requested pair."""
+    return pf.pair_names(_pairs(spark, base), _profiles(spark, base))
+
+
+def profile_card_job(spark: SparkSession, base: str) -> DataFrame:
+    """The eight profile fields of every requested ticker as display text."""
+    return pf.profile_card(pr.requested_tickers(_requests(spark, base)), _profiles(spark, base))
+
+
+def profile_52w_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest profiles' 52-week high and low against the closes."""
+    return pf.profile_52w_check(_profiles(spark, base), bars.close_series(_prices(spark, base)))
+
+
+def ingest_news_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's current news feed, articles in provider order."""
+    return news.current_feeds(_news_rows(spark, base))
+
+
+def top_news_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The first five articles of every ticker's current feed."""
+    return news.top_news(news.current_feeds(_news_rows(spark, base)), k)
+
+
+def news_digest_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's top five headlines as Markdown."""
+    return news.news_digest(news.top_news(news.current_feeds(_news_rows(spark, base)), 5))
+
+
+def news_article_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct news article ever seen, by uuid."""
+    return news.news_article_archive(_news_rows(spark, base))
+
+
+def payload_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every profile or news row whose payload cannot be used, with the reason."""
+    return (pf.profile_quarantine(_profile_rows(spark, base))
+            .unionByName(news.news_quarantine(_news_rows(spark, base))))
+
+
+def approx_articles_per_ticker_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct articles per ticker over all snapshots."""
+    return news.approx_articles_per_ticker(_news_rows(spark, base))
+
+
+# --- requests ----------------------------------------------------------------
+
+def clean_comparison_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised requests with validity and the reason for rejection."""
+    return rq.clean_requests(_requests(spark, base), _prices(spark, base))
+
+
+def answer_comparison_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole comparison for every distinct valid request."""
+    clean = rq.clean_requests(_requests(spark, base), _prices(spark, base))
+    return compare.answer_requests(clean, bars.close_series(_prices(spark, base)), _profiles(spark, base))
+
+
+def requests_daily_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, valid requests, sessions and top-pair share per day."""
+    return rq.requests_daily_summary(rq.clean_requests(_requests(spark, base), _prices(spark, base)))
+
+
+def approx_daily_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct sessions per day."""
+    return rq.approx_daily_sessions(_requests(spark, base))
+
+
+def approx_hot_tickers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers named in at least one percent of all requests."""
+    return rq.approx_hot_tickers(_requests(spark, base))
+
+
+def pair_demand_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, sessions and first and last request time per ordered pair."""
+    return rq.pair_demand(_requests(spark, base))
+
+
+def top_requested_pairs_job(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The twenty most requested unordered pairs."""
+    return rq.top_requested_pairs(_requests(spark, base), k)
+
+
+def ticker_demand_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requests and sessions naming each ticker on either side."""
+    return rq.ticker_demand(_requests(spark, base))
+
+
+def late_request_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Request log rows that arrived more than an hour late."""
+    return rq.late_request_audit(_requests(spark, base))
+
+
+# --- leagues and reports -----------------------------------------------------
+
+def benchmark_scoreboard_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every ticker scored against the most requested second ticker."""
+    return leagues.benchmark_scoreboard(_yearly(spark, base), leagues.benchmark_ticker(_requests(spark, base)))
+
+
+def ticker_leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers ranked by yearly wins over all distinct requested pairs."""
+    return leagues.ticker_leaderboard(_yearly(spark, base), _pairs(spark, base))
+
+
+def sector_yearly_leaders_job(spark: SparkSession, base: str) -> DataFrame:
+    """The best ticker of each sector in each year."""
+    return leagues.sector_yearly_leaders(_yearly(spark, base), leagues.ticker_sectors(_profiles(spark, base)))
+
+
+def head_to_head_ratings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bradley-Terry ratings from all yearly head-to-head results."""
+    checkpoint_root(spark)
+    return leagues.head_to_head_ratings(spark, _yearly(spark, base), _pairs(spark, base))
+
+
+def formatted_grid_job(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly grid printed as text with the winner."""
+    return reports.formatted_grid(pr.yearly_winner(_grid(spark, base)))
+
+
+def comparison_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """One summary line per scored pair."""
+    closes = _closes(spark, base)
+    grid = pr.comparison_grid(yr.yearly_return(closes), _pairs(spark, base))
+    names = pf.pair_names(_pairs(spark, base), _profiles(spark, base))
+    return reports.comparison_summary(pr.scoreboard(grid), names, closes)
