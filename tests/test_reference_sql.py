@@ -4,8 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from pairlens.operators import bars_sql, pairs_sql, series_sql, yearly_sql
-from pairlens.plans import jobs
+from pairlens.operators import (
+    bars_sql,
+    leagues_sql,
+    pairs_sql,
+    profiles_sql,
+    quality_sql,
+    requests_sql,
+    series_sql,
+    yearly_sql,
+)
+from pairlens.plans import compare_sql, jobs
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -32,6 +41,36 @@ CASES = {
     "normalized_overlay": (jobs.normalized_overlay_job, series_sql.NORMALIZED_OVERLAY_SQL),
     "price_overlay": (jobs.price_overlay_job, series_sql.PRICE_OVERLAY_SQL),
     "align_pair_history": (jobs.align_pair_history_job, series_sql.ALIGN_PAIR_HISTORY_SQL),
+    "ingest_price_history": (jobs.ingest_price_history_job, bars_sql.INGEST_PRICE_HISTORY_SQL),
+    "corporate_actions": (jobs.corporate_actions_job, quality_sql.CORPORATE_ACTIONS_SQL),
+    "price_revisions": (jobs.price_revisions_job, quality_sql.PRICE_REVISIONS_SQL),
+    "price_quality_report": (jobs.price_quality_report_job, quality_sql.PRICE_QUALITY_REPORT_SQL),
+    "missing_trading_days": (jobs.missing_trading_days_job, quality_sql.MISSING_TRADING_DAYS_SQL),
+    "delisted_tickers": (jobs.delisted_tickers_job, quality_sql.DELISTED_TICKERS_SQL),
+    "clean_comparison_requests": (jobs.clean_comparison_requests_job,
+                                  requests_sql.CLEAN_COMPARISON_REQUESTS_SQL),
+    "pair_demand": (jobs.pair_demand_job, requests_sql.PAIR_DEMAND_SQL),
+    "top_requested_pairs": (jobs.top_requested_pairs_job, requests_sql.TOP_REQUESTED_PAIRS_SQL),
+    "ticker_demand": (jobs.ticker_demand_job, requests_sql.TICKER_DEMAND_SQL),
+    "approx_hot_tickers": (jobs.approx_hot_tickers_job, requests_sql.APPROX_HOT_TICKERS_SQL),
+    "requests_daily_summary": (jobs.requests_daily_summary_job, requests_sql.REQUESTS_DAILY_SUMMARY_SQL),
+    "ingest_profiles": (jobs.ingest_profiles_job, profiles_sql.INGEST_PROFILES_SQL),
+    "pair_names": (jobs.pair_names_job, profiles_sql.PAIR_NAMES_SQL),
+    "profile_history": (jobs.profile_history_job, profiles_sql.PROFILE_HISTORY_SQL),
+    "profile_52w_check": (jobs.profile_52w_check_job, profiles_sql.PROFILE_52W_CHECK_SQL),
+    "profile_card": (jobs.profile_card_job, profiles_sql.PROFILE_CARD_SQL),
+    "ingest_news_feeds": (jobs.ingest_news_feeds_job, profiles_sql.INGEST_NEWS_FEEDS_SQL),
+    "top_news": (jobs.top_news_job, profiles_sql.TOP_NEWS_SQL),
+    "news_digest": (jobs.news_digest_job, profiles_sql.NEWS_DIGEST_SQL),
+    "news_article_archive": (jobs.news_article_archive_job, profiles_sql.NEWS_ARTICLE_ARCHIVE_SQL),
+    "payload_quarantine": (jobs.payload_quarantine_job, profiles_sql.PAYLOAD_QUARANTINE_SQL),
+    "benchmark_scoreboard": (jobs.benchmark_scoreboard_job, leagues_sql.BENCHMARK_SCOREBOARD_SQL),
+    "ticker_leaderboard": (jobs.ticker_leaderboard_job, leagues_sql.TICKER_LEADERBOARD_SQL),
+    "sector_yearly_leaders": (jobs.sector_yearly_leaders_job, leagues_sql.SECTOR_YEARLY_LEADERS_SQL),
+    "formatted_grid": (jobs.formatted_grid_job, leagues_sql.FORMATTED_GRID_SQL),
+    "comparison_summary": (jobs.comparison_summary_job, leagues_sql.COMPARISON_SUMMARY_SQL),
+    "answer_comparison_requests": (jobs.answer_comparison_requests_job,
+                                   compare_sql.ANSWER_COMPARISON_REQUESTS_SQL),
 }
 
 
@@ -41,8 +80,14 @@ def test_query_matches_reference_sql(spark, small_dir, name):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
 
 
-@pytest.mark.parametrize("name", ["scoreboard", "pair_status", "yearly_overlay", "close_series",
-                                  "best_worst_year", "normalized_overlay"])
+ODD_CASES = ["scoreboard", "pair_status", "yearly_overlay", "close_series", "best_worst_year",
+             "normalized_overlay", "ingest_price_history", "price_quality_report", "price_revisions",
+             "clean_comparison_requests", "ticker_demand", "ingest_profiles", "profile_card",
+             "ingest_news_feeds", "news_article_archive", "payload_quarantine", "profile_history",
+             "answer_comparison_requests", "missing_trading_days"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
 def test_query_matches_reference_sql_on_odd_rows(spark, name):
     from tests.conftest import data_root
     import os
