@@ -24,8 +24,9 @@ from pairlens.operators import (
     series,
     yearly as yr,
 )
-from pairlens.plans import compare
-from pairlens.session import checkpoint_root
+from pairlens.plans import compare, ingest
+from pairlens.session import checkpoint_root, scratch_folder
+from pairlens.streaming import payloads as stream_payloads, prices as stream_prices, requests as stream_requests
 from pairlens.sources.tables import read_table
 
 
@@ -372,3 +373,55 @@ def comparison_summary_job(spark: SparkSession, base: str) -> DataFrame:
     grid = pr.comparison_grid(yr.yearly_return(closes), _pairs(spark, base))
     names = pf.pair_names(_pairs(spark, base), _profiles(spark, base))
     return reports.comparison_summary(pr.scoreboard(grid), names, closes)
+
+
+# --- maintained tables and streams ----------------------------------------------
+# These jobs write tables; they keep them in a new folder under the session's
+# checkpoint root and return the resulting table.
+
+# Delivery eras used to split the bar feed into two merge batches.
+MERGE_SPLIT = "2020-01-01"
+
+
+def merge_price_batches_job(spark: SparkSession, base: str) -> DataFrame:
+    """The stored clean price table after merging the feed in batches.
+
+    The feed is split by delivery time into an older and a newer batch; the
+    newer one is applied first, then the older (late copies must not win),
+    then the newer again (a replay changes nothing).
+    """
+    raw = _prices(spark, base)
+    newer = raw.where(F.col("fetched_at") >= F.lit(MERGE_SPLIT).cast("timestamp"))
+    older = raw.where(F.col("fetched_at") < F.lit(MERGE_SPLIT).cast("timestamp"))
+    table = scratch_folder(spark, "merge_price_batches") + "/prices"
+    return ingest.merge_price_batches(spark, table, [newer, older, newer])
+
+
+def stream_price_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """The clean price table kept current from the raw bar stream."""
+    return stream_prices.stream_price_history(spark, base, scratch_folder(spark, "stream_price_history"))
+
+
+def stream_profile_latest_job(spark: SparkSession, base: str) -> DataFrame:
+    """The latest profiles kept current from the snapshot stream."""
+    return stream_payloads.stream_profile_latest(spark, base, scratch_folder(spark, "stream_profile_latest"))
+
+
+def stream_news_articles_job(spark: SparkSession, base: str) -> DataFrame:
+    """News articles deduplicated by uuid from the feed stream."""
+    return stream_payloads.stream_news_articles(spark, base, scratch_folder(spark, "stream_news_articles"))
+
+
+def stream_request_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requests and sessions per clock hour from the request log stream."""
+    return stream_requests.stream_request_counts(spark, base, scratch_folder(spark, "stream_request_counts"))
+
+
+def stream_pair_demand_job(spark: SparkSession, base: str) -> DataFrame:
+    """Running demand per pair from the request log stream."""
+    return stream_requests.stream_pair_demand(spark, base, scratch_folder(spark, "stream_pair_demand"))
+
+
+def stream_scoreboard_job(spark: SparkSession, base: str) -> DataFrame:
+    """Pair scoreboards kept current while bars and requests stream in."""
+    return stream_prices.stream_scoreboard(spark, base, scratch_folder(spark, "stream_scoreboard"))
