@@ -84,3 +84,16 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             assert close(a, b, rel), f"{g} != {w}"
+
+
+def assert_same_frames(got, want, rel: float = 1e-9):
+    """Two Spark DataFrames hold the same multiset of rows (columns by name)."""
+    got = got.select(*want.columns)
+    a = rows_of(tuple(r) for r in got.collect())
+    b = rows_of(tuple(r) for r in want.collect())
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    a.sort(key=_key)
+    b.sort(key=_key)
+    for g, w in zip(a, b):
+        for x, y in zip(g, w):
+            assert close(x, y, rel), f"{g} != {w}"
