@@ -15,6 +15,7 @@ from pairlens.functions.columns import DEFAULT_START_DATE
 from pairlens.operators import (
     bars,
     leagues,
+    models,
     news,
     pairs as pr,
     profiles as pf,
@@ -359,7 +360,17 @@ def sector_yearly_leaders_job(spark: SparkSession, base: str) -> DataFrame:
 def head_to_head_ratings_job(spark: SparkSession, base: str) -> DataFrame:
     """Bradley-Terry ratings from all yearly head-to-head results."""
     checkpoint_root(spark)
-    return leagues.head_to_head_ratings(spark, _yearly(spark, base), _pairs(spark, base))
+    return models.head_to_head_ratings(_yearly(spark, base), _pairs(spark, base))
+
+
+def return_profile_clusters_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers grouped by how their yearly returns behave."""
+    return models.return_profile_clusters(_yearly(spark, base))
+
+
+def yearly_winner_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """A forecast of next year's winner for every requested pair."""
+    return models.yearly_winner_forecast(_yearly(spark, base), _pairs(spark, base))
 
 
 def formatted_grid_job(spark: SparkSession, base: str) -> DataFrame:

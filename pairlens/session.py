@@ -36,3 +36,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+class Materializer:
+    """Writes intermediate DataFrames as Parquet under one new run folder.
+
+    Reading the written files back cuts the lineage like ``checkpoint()``,
+    survives the loss of an executor, and, unlike a checkpoint, gives the
+    planner real sizes for the data, so small intermediates are joined by
+    broadcast rather than by shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = scratch_folder(spark, purpose)
+        self.count = 0
+
+    def __call__(self, df):
+        self.count += 1
+        path = f"{self.folder}/{self.count:05d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
