@@ -282,3 +282,28 @@ def test_ratings_match_a_direct_newton_solve(spark):
         th += np.linalg.solve(hess, grad)
     for name in names:
         assert math.isclose(got[name], th[idx[name]], abs_tol=1e-8)
+
+
+def test_profile_history_across_days_matches_a_sequential_pass(spark):
+    # made-up snapshots: names flip within and across days, one day has no change
+    names = ["A", "A", "B", "B", "A", "A", "A", "C", None, None, "C"]
+    base = dt.datetime(2024, 3, 1, 1, 0, 0)
+    rows = []
+    for i, name in enumerate(names):
+        ts = base + dt.timedelta(hours=9 * i)
+        body = '{"sector":"S"}' if name is None else '{"longName":"%s","sector":"S"}' % name
+        rows.append(("T", ts, body))
+    rows.append(("U", base, '{"longName":"Solo"}'))
+    got = [(r.ticker, r.valid_from, r.valid_to, r.is_current, r.long_name)
+           for r in profiles.profile_history(profile_rows(spark, rows)).orderBy("ticker", "valid_from").collect()]
+    expected, prev = [], object()
+    for i, name in enumerate(names):
+        if name != prev:
+            expected.append([base + dt.timedelta(hours=9 * i), name])
+        prev = name
+    want = []
+    for j, (start, name) in enumerate(expected):
+        end = expected[j + 1][0] if j + 1 < len(expected) else None
+        want.append(("T", start, end, end is None, name))
+    want.append(("U", base, None, True, "Solo"))
+    assert got == want
