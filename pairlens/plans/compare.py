@@ -45,14 +45,14 @@ def yearly_since(history: DataFrame, keys: DataFrame) -> DataFrame:
     later = (keys.join(ends, "ticker")
              .where(F.col("year") > F.year("start_date"))
              .select("ticker", "start_date", "year", "first_date", "first_close", "last_close"))
-    start_year = (keys.join(history, "ticker")
-                  .where((F.col("trade_date") >= F.col("start_date"))
-                         & (F.year("trade_date") == F.year("start_date")))
-                  .groupBy("ticker", "start_date")
+    closes_by_year = history.select("ticker", F.year("trade_date").alias("year"), "trade_date", "close")
+    start_year = (keys.withColumn("year", F.year("start_date"))
+                  .join(closes_by_year, ["ticker", "year"])
+                  .where(F.col("trade_date") >= F.col("start_date"))
+                  .groupBy("ticker", "start_date", "year")
                   .agg(F.min("trade_date").alias("first_date"),
                        F.min_by("close", "trade_date").alias("first_close"),
                        F.max_by("close", "trade_date").alias("last_close"))
-                  .withColumn("year", F.year("start_date"))
                   .select("ticker", "start_date", "year", "first_date", "first_close", "last_close"))
     return later.unionByName(start_year)
 
