@@ -106,3 +106,102 @@ def answer_requests(clean: DataFrame, history: DataFrame, profiles: DataFrame,
         "ticker1", "ticker2", "start_date", "name1", "name2", comparable.alias("comparable"),
         only_if("wins1", True), only_if("wins2", True), only_if("ties", True),
         only_if("start1"), only_if("start2"), only_if("final_value1"), only_if("final_value2"))
+
+
+def compare(prices_raw: DataFrame, profile_raw: DataFrame, news_raw: DataFrame, pairs_df: DataFrame,
+            start_date=None) -> dict[str, DataFrame]:
+    """The whole head-to-head comparison for every pair of ``pairs_df`` from one
+    start date, as named lazy DataFrames.
+
+    ``status`` tells which pairs can be compared; ``summary`` is one line per
+    scored pair; ``grid`` the printed yearly grid; the three overlays hold the
+    chart data; ``profiles`` and ``news`` the display cards and headlines of the
+    tickers named. All of them share one scan and one pick of the latest bars.
+    """
+    from pairlens.functions.columns import DEFAULT_START_DATE
+    from pairlens.operators import bars, news, pairs as pr, profiles as pf, reports, series, yearly
+
+    start = start_date or DEFAULT_START_DATE
+    closes = bars.clean_closes(prices_raw, start)
+    yearly_df = yearly.yearly_return(closes)
+    pair_list = pairs_df.select(*PAIR).distinct()
+    winners = pr.yearly_winner(pr.comparison_grid(yearly_df, pair_list))
+    latest = pf.latest_profiles(profile_raw)
+    tickers = (pair_list.select(F.col("ticker1").alias("ticker"))
+               .union(pair_list.select(F.col("ticker2").alias("ticker"))).distinct())
+    headlines = news.news_digest(news.top_news(news.current_feeds(news_raw), 5))
+    return {
+        "status": pr.pair_status(pair_list, closes, yearly_df),
+        "summary": reports.comparison_summary(pr.scoreboard(winners), pf.pair_names(pair_list, latest), closes),
+        "grid": reports.formatted_grid(winners),
+        "yearly_overlay": pr.yearly_overlay(yearly_df, pair_list, closes),
+        "price_overlay": series.price_overlay(pair_list, closes),
+        "normalized_overlay": series.normalized_overlay(pair_list, closes),
+        "profiles": pf.profile_card(tickers, latest),
+        "news": headlines.join(tickers, "ticker", "left_semi"),
+    }
+
+
+def request_outputs(clean: DataFrame, history: DataFrame, profile_raw: DataFrame,
+                    news_raw: DataFrame) -> dict[str, DataFrame]:
+    """Per distinct valid request: its yearly grid, both price overlays, and the
+    profile cards and top headlines of its tickers, each from the request's own
+    start date.
+
+    Every output is keyed by ``(ticker1, ticker2, start_date)`` and computed for
+    all requests at once, so one request's data never holds up another.
+    """
+    from pairlens.operators import news, profiles as pf
+    from pairlens.operators.pairs import pair_sides
+
+    reqs = valid_request_keys(clean)
+    keys = start_keys(reqs)
+    years = yearly_since(history, keys)
+    returns = (years.where(F.col("first_close") != 0)
+               .select("ticker", "start_date", "year",
+                       pct_change(F.col("first_close"), F.col("last_close")).alias("r")))
+    r1 = returns.select(F.col("ticker").alias("ticker1"), "start_date", "year", F.col("r").alias("return1"))
+    r2 = returns.select(F.col("ticker").alias("ticker2"), "start_date", "year", F.col("r").alias("return2"))
+    grid = (reqs.join(r1, ["ticker1", "start_date"]).join(r2, ["ticker2", "start_date", "year"])
+            .select(*REQUEST_KEY, F.col("year").cast("int").alias("year"), "return1", "return2",
+                    F.when(F.col("return1") >= F.col("return2"), F.col("ticker1"))
+                    .otherwise(F.col("ticker2")).alias("winner")))
+
+    firsts = (years.groupBy("ticker", "start_date")
+              .agg(F.min_by("first_close", "first_date").alias("first_close")))
+    f1 = firsts.select(F.col("ticker").alias("ticker1"), "start_date", F.col("first_close").alias("first1"))
+    f2 = firsts.select(F.col("ticker").alias("ticker2"), "start_date", F.col("first_close").alias("first2"))
+    based = (reqs.join(f1, ["ticker1", "start_date"]).join(f2, ["ticker2", "start_date"])
+             .withColumn("base_price", F.least("first1", "first2")))
+    sides = pair_sides(based)
+    c = history.select(F.col("ticker").alias("c_ticker"), "trade_date", "close")
+    per_day = sides.join(c, (sides["ticker"] == c["c_ticker"]) & (c["trade_date"] >= sides["start_date"]))
+    side_first = F.when(F.col("side") == 1, F.col("first1")).otherwise(F.col("first2"))
+    per_day = per_day.withColumn("normalized", F.try_divide(F.col("close"), side_first) * F.col("base_price"))
+
+    def on_one_axis(value: str, names: tuple[str, str]) -> DataFrame:
+        return per_day.groupBy(*REQUEST_KEY, "trade_date").agg(
+            F.max(F.when(F.col("side") == 1, F.col(value))).alias(names[0]),
+            F.max(F.when(F.col("side") == 2, F.col(value))).alias(names[1]))
+
+    tickers = keys.select("ticker").distinct()
+    latest = pf.latest_profiles(profile_raw)
+    return {
+        "grid": grid,
+        "price_overlay": on_one_axis("close", ("close1", "close2")),
+        "normalized_overlay": on_one_axis("normalized", ("normalized1", "normalized2")),
+        "profile_cards": pf.profile_card(tickers, latest),
+        "headlines": news.news_digest(news.top_news(news.current_feeds(news_raw), 5))
+        .join(tickers, "ticker", "left_semi"),
+    }
+
+
+def write_request_outputs(outputs: dict[str, DataFrame], out_dir: str) -> list[str]:
+    """Write each output of :func:`request_outputs` under ``out_dir``, replacing
+    earlier runs; returns the written folders."""
+    written = []
+    for name, df in outputs.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append(path)
+    return written

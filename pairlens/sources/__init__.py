@@ -5,6 +5,7 @@ from pairlens.sources.tables import (
     PRICE_HISTORY_SCHEMA,
     PROFILE_PAYLOADS_SCHEMA,
     REQUESTS_SCHEMA,
+    price_scan,
     require_columns,
     read_table,
     table_path,
@@ -15,6 +16,7 @@ __all__ = [
     "PRICE_HISTORY_SCHEMA",
     "PROFILE_PAYLOADS_SCHEMA",
     "REQUESTS_SCHEMA",
+    "price_scan",
     "require_columns",
     "read_table",
     "table_path",

@@ -72,3 +72,41 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
     return df
+
+
+# Columns of a stored clean close series.
+PRICE_SCAN_COLUMNS = ("ticker", "trade_date", "close")
+
+
+def price_scan(spark: SparkSession, path: str, fmt: str = "parquet", validate: bool = False,
+               options: dict | None = None) -> DataFrame:
+    """Read a stored close series (``ticker, trade_date, close``) in Parquet,
+    CSV or JSON.
+
+    The columns are checked from the schema before any row is read; CSV and
+    JSON are read as text and cast, so a trading date written with a time and
+    an offset (``2020-12-31 23:00:00-05:00``) keeps its own calendar date. With
+    ``validate`` one aggregation checks that ``(ticker, trade_date)`` is unique
+    and raises otherwise.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if fmt in ("csv", "json"):
+        reader = reader.option("inferSchema", "false").option("primitivesAsString", "true")
+    df = require_columns(reader.load(path), PRICE_SCAN_COLUMNS, f"prices at {path}")
+    date_col = F.col("trade_date")
+    if dict(df.dtypes)["trade_date"] == "string":
+        date_col = F.to_date(F.substring(date_col, 1, 10), "yyyy-MM-dd")
+    out = df.select(F.col("ticker").cast("string").alias("ticker"),
+                    date_col.cast("date").alias("trade_date"),
+                    F.col("close").cast("double").alias("close"))
+    if validate:
+        dupes = out.groupBy("ticker", "trade_date").count().where("count > 1").limit(1).collect()
+        if dupes:
+            raise ValueError(f"prices at {path} repeat (ticker, trade_date), e.g. {tuple(dupes[0])[:2]}")
+    return out

@@ -307,3 +307,24 @@ def test_profile_history_across_days_matches_a_sequential_pass(spark):
         want.append(("T", start, end, end is None, name))
     want.append(("U", base, None, True, "Solo"))
     assert got == want
+
+
+def test_price_scan_reads_csv_json_parquet_and_validates(spark, tmp_path):
+    from pairlens.sources.tables import price_scan
+    csv_path = tmp_path / "prices.csv"
+    csv_path.write_text("ticker,trade_date,close\nX,2020-12-31 23:00:00-05:00,1.5\nX,2021-01-04,2\n")
+    got = [(r.ticker, r.trade_date, r.close) for r in price_scan(spark, str(csv_path), "csv").collect()]
+    assert got == [("X", D(2020, 12, 31), 1.5), ("X", D(2021, 1, 4), 2.0)]
+    json_path = tmp_path / "prices.json"
+    json_path.write_text('{"ticker":"X","trade_date":"2020-12-31","close":1.5}\n'
+                         '{"ticker":"X","trade_date":"2020-12-31","close":1.6}\n')
+    assert price_scan(spark, str(json_path), "json").count() == 2
+    with pytest.raises(ValueError):
+        price_scan(spark, str(json_path), "json", validate=True)
+    pq_path = str(tmp_path / "p.parquet")
+    spark.createDataFrame([("X", D(2020, 1, 2), 3.0)], "ticker string, trade_date date, close double") \
+        .write.parquet(pq_path)
+    assert price_scan(spark, pq_path, validate=True).first().close == 3.0
+    spark.createDataFrame([("X", D(2020, 1, 2))], "ticker string, trade_date date").write.parquet(pq_path + "2")
+    with pytest.raises(ValueError):
+        price_scan(spark, pq_path + "2")

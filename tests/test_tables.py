@@ -62,3 +62,33 @@ def test_clean_requests_split_valid_and_rejected(spark, small_dir, scratch_dir):
     assert counts["valid"] == clean.where("valid").count()
     rejected = spark.read.parquet(os.path.join(scratch_dir, "rejected"))
     assert rejected.count() == counts["rejected"] and rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_compare_outputs_agree_with_the_single_reports(spark, small_dir):
+    from pairlens.plans.compare import compare
+    out = compare(_raw(spark, small_dir, "price_history"), _raw(spark, small_dir, "profile_payloads"),
+                  _raw(spark, small_dir, "news_payloads"), jobs._pairs(spark, small_dir))
+    assert_same_frames(out["grid"], jobs.formatted_grid_job(spark, small_dir))
+    assert_same_frames(out["summary"], jobs.comparison_summary_job(spark, small_dir))
+    assert_same_frames(out["status"], jobs.pair_status_job(spark, small_dir))
+
+
+def test_request_outputs_are_written_per_request(spark, small_dir, scratch_dir):
+    from pairlens.operators import bars, requests as rq
+    from pairlens.plans.compare import request_outputs, write_request_outputs
+    clean = rq.clean_requests(_raw(spark, small_dir, "comparison_requests"), _raw(spark, small_dir, "price_history"))
+    history = bars.close_series(_raw(spark, small_dir, "price_history"))
+    outs = request_outputs(clean, history, _raw(spark, small_dir, "profile_payloads"),
+                           _raw(spark, small_dir, "news_payloads"))
+    paths = write_request_outputs(outs, scratch_dir)
+    assert len(paths) == 5
+    grid = spark.read.parquet(os.path.join(scratch_dir, "grid"))
+    answers = jobs.answer_comparison_requests_job(spark, small_dir).where("comparable")
+    per_request = grid.groupBy("ticker1", "ticker2", "start_date").agg(
+        F.count_if(F.col("return1") > F.col("return2")).alias("wins1"))
+    joined = answers.join(per_request, ["ticker1", "ticker2", "start_date", "wins1"])
+    assert joined.count() == answers.where("wins1 + wins2 + ties > 0").count()
+    default = grid.where(F.col("start_date") == F.lit("2015-01-01").cast("date")).drop("start_date")
+    expected = jobs.yearly_winner_job(spark, small_dir).join(
+        default.select("ticker1", "ticker2").distinct(), ["ticker1", "ticker2"], "left_semi")
+    assert_same_frames(default, expected.select("ticker1", "ticker2", "year", "return1", "return2", "winner"))
