@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the league and report operators."""
 
-from pairlens.operators.bars_sql import ALL_CLOSES_CTE, normalized_sql
+from pairlens.operators.bars_sql import normalized_sql
 from pairlens.operators.pairs_sql import GRID_CTE, SCOREBOARD_CTE
 from pairlens.operators.profiles_sql import LATEST_PROFILES_CTE
 from pairlens.operators.yearly_sql import YEARLY_CTE
