@@ -16,7 +16,7 @@ Two merge rules cover every table here:
   names (for example a streaming aggregate in update mode); those keys are
   replaced and the others are kept. Replaying a batch is again a no-op.
 
-The set of touched partitions is collected to the driver; it is bounded by
+The set of touched partitions is collected to the Spark driver; it is bounded by
 the partitioning (months in the calendar, or the bucket count), not by data.
 """
 
