@@ -11,7 +11,7 @@ by a multikey quicksort on their first bytes and then, where those agree, by bli
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -201,13 +201,13 @@ def _sort_stretches(length: int, batches):
     yield batch(list(repeated_spans(length, held)))
 
 
-def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Per document (doc_id, text) its text and the spans of repeated bytes, which may overlap.
+def find_repeats(docs: DataFrame, length: int = 100, columns: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The given columns of each document, and last the spans of repeated bytes, which may overlap.
 
     Places are bytes of the UTF-8 text; strings do not reach across documents. The first
     place of a string is in the smallest doc_id, which must be unique; rows without a doc_id or text have no spans.
     """
-    spread = docs.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    spread = docs.select(*columns).repartition("doc_id")
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     long = known.where(F.octet_length("text") >= length)
     # whole copies need no sorting
@@ -218,11 +218,12 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     anchors = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
     places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
     places = places.join(copies, "doc_id", "left_anti")
-    stretches = spread.join(places, "doc_id").mapInArrow(partial(_cut_stretches, length), STRETCHES)
+    stretches = spread.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(partial(_cut_stretches, length), STRETCHES)
     ordered = stretches.repartition("anchor").sortWithinPartitions("anchor")
     spans = ordered.mapInArrow(partial(_sort_stretches, length), SPANS).unionByName(copies)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return spread.join(spans, "doc_id", "left")
+    return spread.join(spans.withColumnRenamed("doc_id", "spans_of"), F.col("doc_id") == F.col("spans_of"), "left").select(
+        *columns, F.col("spans").alias("repeated_spans"))
 
 
 def merged(spans: list[dict] | None) -> list[list[int]]:
@@ -241,10 +242,44 @@ def kept_bytes(raw: bytes, spans: list[list[int]]) -> bytes:
     return b"".join(raw[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
 
 
+def kept_text(text: str | None, spans: list[dict] | None) -> str | None:
+    """The text without its spans; a character that is only partly inside a span stays."""
+    if not spans:
+        return text
+    raw, whole = text.encode(), []
+    for start, stop in merged(spans):
+        while start < stop and raw[start] & 0xC0 == 0x80:
+            start += 1
+        while stop > start and stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+            stop -= 1
+        whole.append([start, stop])
+    return kept_bytes(raw, whole).decode()
+
+
+def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` without repeated strings, and without documents that then have no word left.
+
+    Columns stay as they are but for text and, if there is one, n_chars.
+    """
+    names, at = docs.columns, docs.columns.index("text")
+
+    def cut(batches):
+        for part in slices(batches, at):
+            texts, spans = part.column(at).to_pylist(), part.column(part.num_columns - 1).to_pylist()
+            left = [kept_text(t, s) for t, s in zip(texts, spans, strict=True)]
+            columns = part.columns[:-1]
+            columns[at] = pa.array(left, columns[at].type)
+            whole = pa.array([not s or bool(t.strip()) for t, s in zip(left, spans, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(whole)
+
+    result = find_repeats(docs, length, names).mapInArrow(cut, docs.schema)
+    return result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else result
+
+
 def _describe(batches):
     for part in slices(batches, "text"):
         rows = []
-        for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True):
+        for text, spans in zip(part.column("text").to_pylist(), part.column("repeated_spans").to_pylist(), strict=True):
             raw, spans = (text or "").encode(), merged(spans)
             rows.append((len(raw), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept_bytes(raw, spans)).hexdigest()))
         kinds = [pa.int64()] * 3 + [pa.string()]
