@@ -20,7 +20,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_KEYS = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
