@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pairlens.llm.text import mix, slices, utf8
 
 #: Bytes of an anchor.
-GRAM = 24
+GRAM = 16
 #: Bytes by which suffixes are sorted before tries take over, and bytes compared at once.
 SHALLOW, SYMBOL = 32, 8
 
-ANCHORS = "anchor int, doc_id long, start long, windows int"
+#: A stretch's place is its start times PACK plus its number of strings.
+PACK = 1 << 16
+ANCHORS = "anchor int, doc_id long, place long"
 STRETCHES = "anchor int, doc_id long, start long, stretch binary"
 SPANS = "doc_id long, start long, stop long"
 
@@ -168,8 +170,7 @@ def _find_anchors(length: int, batches):
     for part in slices(batches, 1):
         anchor, row, start, count = anchored_stretches(*utf8(part.column(1)), length)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), part.column(0).take(pa.array(row)), pa.array(start), pa.array(count.astype(np.int32))],
-            names=["anchor", "doc_id", "start", "windows"])
+            [pa.array(anchor), part.column(0).take(pa.array(row)), pa.array(start * PACK + count)], names=["anchor", "doc_id", "place"])
 
 
 def _cut_stretches(length: int, batches):
@@ -177,7 +178,9 @@ def _cut_stretches(length: int, batches):
         out = []
         for doc, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
             raw = text.encode()
-            out += [(p["anchor"], doc, p["start"], raw[p["start"] : p["start"] + p["windows"] + length - 1]) for p in places]
+            for p in places:
+                start, count = divmod(p["place"], PACK)
+                out.append((p["anchor"], doc, start, raw[start : start + count + length - 1]))
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(kinds)],
                                          names=["anchor", "doc_id", "start", "stretch"])
@@ -214,10 +217,10 @@ def find_repeats(docs: DataFrame, length: int = 100, columns: Sequence[str] = ("
     digests = long.select("doc_id", F.octet_length("text").cast("long").alias("stop"), F.md5(F.col("text").cast("binary")).alias("digest"))
     copies = digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").where("doc_id != first").select(
         "doc_id", F.lit(0).cast("long").alias("start"), "stop")
-    anchors = long.mapInArrow(partial(_find_anchors, length), ANCHORS)
+    singles = spread.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    anchors = singles.mapInArrow(partial(_find_anchors, length), ANCHORS)
     anchors = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
-    places = places.join(copies, "doc_id", "left_anti")
+    places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
     stretches = spread.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(partial(_cut_stretches, length), STRETCHES)
     ordered = stretches.repartition("anchor").sortWithinPartitions("anchor")
     spans = ordered.mapInArrow(partial(_sort_stretches, length), SPANS).unionByName(copies)
