@@ -16,9 +16,16 @@ FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
 def parsed(payload: str | Column = "payload") -> Column:
-    """The payload as a variant, null when it is null or not valid JSON."""
+    """The payload as a variant, null when it is null or not valid JSON.
+
+    The parser ignores what follows a complete value, so the payload is parsed as
+    the first of two array elements; anything else around it breaks that shape.
+    """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(col)
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"end of payload"]')))
+    whole = ((F.try_variant_get(both, "$[1]", "string") == "end of payload")
+             & F.try_variant_get(both, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

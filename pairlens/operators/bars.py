@@ -67,13 +67,15 @@ def winning_closes(raw: DataFrame, start_date=None) -> DataFrame:
     """``ticker, trade_date, close`` of every bar's winning copy, any close.
 
     The narrow form of :func:`latest_bars`: only the columns the close needs
-    are read and shuffled.
+    are read and shuffled. The delivery order is one number, the time in microseconds
+    and then the whole range of ``fetch_id``, because a maximum over numbers runs as a hash
+    aggregate and one over structs has to sort the feed first.
     """
     raw = _restricted(raw, start_date)
-    winner = F.max(F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("bar_time"),
-                            F.col("close"))).alias("w")
-    picked = raw.groupBy(F.col("ticker"), trade_date().alias("trade_date")).agg(winner)
-    return picked.select("ticker", "trade_date", F.col("w.close").alias("close"))
+    time = F.unix_micros("fetched_at").cast("decimal(17,0)") * F.lit(str(10**20)).cast("decimal(21,0)")
+    place = F.col("fetch_id").cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(19,0)")
+    latest = F.max_by("close", (time + place).cast("decimal(38,0)")).alias("close")
+    return raw.groupBy(F.col("ticker"), trade_date().alias("trade_date")).agg(latest)
 
 
 def close_series(raw: DataFrame, start_date=None) -> DataFrame:

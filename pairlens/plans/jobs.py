@@ -26,7 +26,7 @@ from pairlens.operators import (
     yearly as yr,
 )
 from pairlens.plans import compare, ingest
-from pairlens.session import checkpoint_root, scratch_folder
+from pairlens.session import Materializer, scratch_folder
 from pairlens.streaming import payloads as stream_payloads, prices as stream_prices, requests as stream_requests
 from pairlens.sources.tables import read_table
 
@@ -59,6 +59,11 @@ def _yearly(spark: SparkSession, base: str, start_date=DEFAULT_START_DATE) -> Da
     return yr.yearly_return(_closes(spark, base, start_date))
 
 
+def _stored_yearly(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly returns written once, for models that read them many times."""
+    return Materializer(spark, "yearly-returns")(_yearly(spark, base))
+
+
 def _pairs(spark: SparkSession, base: str) -> DataFrame:
     return pr.requested_pairs(_requests(spark, base))
 
@@ -359,18 +364,17 @@ def sector_yearly_leaders_job(spark: SparkSession, base: str) -> DataFrame:
 
 def head_to_head_ratings_job(spark: SparkSession, base: str) -> DataFrame:
     """Bradley-Terry ratings from all yearly head-to-head results."""
-    checkpoint_root(spark)
-    return models.head_to_head_ratings(_yearly(spark, base), _pairs(spark, base))
+    return models.head_to_head_ratings(_stored_yearly(spark, base), _pairs(spark, base))
 
 
 def return_profile_clusters_job(spark: SparkSession, base: str) -> DataFrame:
     """Tickers grouped by how their yearly returns behave."""
-    return models.return_profile_clusters(_yearly(spark, base))
+    return models.return_profile_clusters(_stored_yearly(spark, base))
 
 
 def yearly_winner_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     """A forecast of next year's winner for every requested pair."""
-    return models.yearly_winner_forecast(_yearly(spark, base), _pairs(spark, base))
+    return models.yearly_winner_forecast(_stored_yearly(spark, base), _pairs(spark, base))
 
 
 def formatted_grid_job(spark: SparkSession, base: str) -> DataFrame:

@@ -15,9 +15,6 @@ from pairlens.streaming.sources import run_to_end, stream_table
 BAR_KEYS = ("ticker", "trade_date")
 BAR_ORDER = ("fetched_at", "fetch_id", "bar_time")
 
-# Up to this many tickers are pushed to the scan as a literal list.
-LITERAL_FILTER_LIMIT = 10_000
-
 
 def bar_versions(raw: DataFrame) -> DataFrame:
     """Raw bars in the maintained clean table's row form, with its partition."""
@@ -67,17 +64,8 @@ def stream_price_history(spark: SparkSession, base: str, target: str,
 
 def _yearly_for(spark: SparkSession, prices_table: str, tickers: DataFrame,
                 start_date=DEFAULT_START_DATE) -> DataFrame:
-    """Yearly returns of ``tickers`` from the maintained clean price table.
-
-    A short ticker list becomes a literal filter that reaches the Parquet scan
-    (files are sorted by ticker inside each month); a long one is a semi join.
-    """
-    bars = mt.read_table(spark, prices_table)
-    few = [r[0] for r in tickers.limit(LITERAL_FILTER_LIMIT + 1).collect()]
-    if len(few) <= LITERAL_FILTER_LIMIT:
-        bars = bars.where(F.col("ticker").isin(few))
-    else:
-        bars = bars.join(tickers, "ticker", "left_semi")
+    """Yearly returns of ``tickers`` from the maintained clean price table."""
+    bars = mt.read_table(spark, prices_table).join(tickers, "ticker", "left_semi")
     closes = (bars.where(usable("close") & (F.col("trade_date") >= F.lit(start_date).cast("date")))
               .select("ticker", "trade_date", "close"))
     return yearly_return(closes)

@@ -24,6 +24,7 @@ BUCKETS = 16
 # when the newest request seen before it is more than the lateness past the
 # end of its hour.
 ALLOWED_LATENESS = "7 days"
+HOUR_MICROS = 3_600_000_000
 WATERMARK_DELAY = "7 days 1 hour"
 
 
@@ -83,7 +84,8 @@ def stream_request_counts(spark: SparkSession, base: str, target: str,
     sessions_table, hourly_table = f"{target}/hour_sessions", f"{target}/hourly"
     raw = stream_table(spark, base, "comparison_requests", max_files_per_trigger)
     ends = raw.select("request_id", "session_id",
-                      (F.date_trunc("hour", "requested_at") + F.expr("INTERVAL 1 HOUR")).alias("window_end"))
+                      F.timestamp_micros((F.floor(F.unix_micros("requested_at") / F.lit(HOUR_MICROS)) + 1) * F.lit(HOUR_MICROS))
+                      .alias("window_end"))
     per_session = (ends.withWatermark("window_end", WATERMARK_DELAY)
                    .dropDuplicates(["request_id", "window_end"])
                    .groupBy("window_end", "session_id").agg(F.count("*").alias("n")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pairlens.operators import models
@@ -20,8 +21,10 @@ def test_clusters_cover_every_ticker_once(spark, small_dir):
 
 def test_forecast_one_row_per_scored_pair(spark, small_dir):
     got = jobs.yearly_winner_forecast_job(spark, small_dir)
-    scored = jobs.scoreboard_job(spark, small_dir)
-    assert got.count() == scored.count()
+    grid = jobs.comparison_grid_job(spark, small_dir).where("ticker1 != ticker2")
+    last = jobs.yearly_return_job(spark, small_dir).agg(F.max("year")).first()[0]
+    assert got.count() == grid.where(F.col("year") == last).count() > 0
+    assert {r[0] for r in got.select("forecast_year").distinct().collect()} == {last + 1}
     bad = got.where((F.col("predicted_winner") != F.col("ticker1")) & (F.col("predicted_winner") != F.col("ticker2")))
     assert bad.count() == 0
     assert got.where((F.col("probability_ticker1") < 0) | (F.col("probability_ticker1") > 1)).count() == 0
@@ -30,4 +33,19 @@ def test_forecast_one_row_per_scored_pair(spark, small_dir):
 def test_forecast_held_out_accuracy_is_measured(spark, small_dir):
     acc = models.forecast_holdout_accuracy(jobs.yearly_return_job(spark, small_dir),
                                            jobs._pairs(spark, small_dir))
-    assert acc is not None and 0.0 <= acc <= 1.0
+    # yearly winners are close to a coin toss; a model that had learned the wrong sign would fall below
+    assert acc is not None and acc > 0.4
+
+
+def test_forecast_without_history_is_null(spark):
+    yearly = spark.createDataFrame([("A", 2020, 1.0), ("B", 2020, 2.0)], "ticker string, year int, return_pct double")
+    pairs = spark.createDataFrame([("A", "B"), ("A", "A")], "ticker1 string, ticker2 string")
+    assert [tuple(r) for r in models.yearly_winner_forecast(yearly, pairs).collect()] == [("A", "B", 2021, None, None)]
+
+
+def test_a_stalled_solver_is_an_error():
+    progress = models.Progress("a solver", 2)
+    progress.check(1.0)
+    progress.check(1.0)
+    with pytest.raises(RuntimeError):
+        progress.check(1.0)
