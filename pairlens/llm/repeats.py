@@ -167,17 +167,17 @@ def repeated_spans(length: int, stretches: list[tuple[int, int, bytes]]) -> Iter
 
 
 def _find_anchors(length: int, batches):
-    for part in slices(batches, 1):
-        anchor, row, start, count = anchored_stretches(*utf8(part.column(1)), length)
+    for part in slices(batches, "text"):
+        anchor, row, start, count = anchored_stretches(*utf8(part.column("text")), length)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), part.column(0).take(pa.array(row)), pa.array(start * PACK + count)], names=["anchor", "doc_id", "place"])
+            [pa.array(anchor), part.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(start * PACK + count)], names=["anchor", "doc_id", "place"])
 
 
 def _cut_stretches(length: int, batches):
     for part in slices(batches, "text"):
         out = []
-        for doc, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
-            raw = text.encode()
+        for doc, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "repeated_places")), strict=True):
+            raw = (text or "").encode()
             for p in places:
                 start, count = divmod(p["place"], PACK)
                 out.append((p["anchor"], doc, start, raw[start : start + count + length - 1]))
@@ -210,23 +210,25 @@ def find_repeats(docs: DataFrame, length: int = 100, columns: Sequence[str] = ("
     Places are bytes of the UTF-8 text; strings do not reach across documents. The first
     place of a string is in the smallest doc_id, which must be unique; rows without a doc_id or text have no spans.
     """
-    spread = docs.select(*columns).repartition("doc_id")
+    # the same rows and columns are read three times after this one shuffle
+    spread = docs.select(*columns).where("doc_id IS NOT NULL").repartition("doc_id")
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     long = known.where(F.octet_length("text") >= length)
     # whole copies need no sorting
     digests = long.select("doc_id", F.octet_length("text").cast("long").alias("stop"), F.md5(F.col("text").cast("binary")).alias("digest"))
     copies = digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").where("doc_id != first").select(
         "doc_id", F.lit(0).cast("long").alias("start"), "stop")
-    singles = spread.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    # an anti join would be moved below the shuffle, which then could not be shared
+    singles = spread.join(copies.select("doc_id", F.lit(True).alias("copied")), "doc_id", "left").where("copied IS NULL")
     anchors = singles.mapInArrow(partial(_find_anchors, length), ANCHORS)
     anchors = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    stretches = spread.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(partial(_cut_stretches, length), STRETCHES)
+    places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("repeated_places"))
+    stretches = spread.join(places, "doc_id").mapInArrow(partial(_cut_stretches, length), STRETCHES)
     ordered = stretches.repartition("anchor").sortWithinPartitions("anchor")
     spans = ordered.mapInArrow(partial(_sort_stretches, length), SPANS).unionByName(copies)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return spread.join(spans.withColumnRenamed("doc_id", "spans_of"), F.col("doc_id") == F.col("spans_of"), "left").select(
-        *columns, F.col("spans").alias("repeated_spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("repeated_spans"))
+    found = spread.join(spans, "doc_id", "left").select(*columns, "repeated_spans")
+    return found.unionByName(docs.where("doc_id IS NULL").select(*columns), allowMissingColumns=True)
 
 
 def merged(spans: list[dict] | None) -> list[list[int]]:
