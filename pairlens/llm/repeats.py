@@ -11,6 +11,7 @@ by a multikey quicksort on their first bytes and then, where those agree, by bli
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -153,11 +154,15 @@ def repeated_spans(length: int, stretches: list[tuple[int, int, bytes]]) -> Iter
     if len(first) < 2:
         return
     # one stretch alone holds no string twice: its strings have their anchor at different places
-    suffixes, owners = [], []
-    for text, (doc, start) in first.items():
-        for k in range(len(text) - length + 1):
-            suffixes.append(text[k : k + length])
-            owners.append((doc, start + k))
+    places = [(text, k) for text in first for k in range(len(text) - length + 1)]
+    heads = [text[k : k + SHALLOW] for text, k in places]
+    often = Counter(heads)
+    if len(often) == len(heads):
+        return
+    # a suffix whose first bytes are its own needs no sorting
+    places = [place for place, head in zip(places, heads, strict=True) if often[head] > 1]
+    suffixes = [text[k : k + length] for text, k in places]
+    owners = [(first[text][0], first[text][1] + k) for text, k in places]
     again = sorted(x for group in sorted_groups(suffixes) if len(group) > 1 for x in sorted(owners[m] for m in group)[1:])
     for k, (doc, start) in enumerate(again):
         if k == 0 or again[k - 1] != (doc, start - 1):
