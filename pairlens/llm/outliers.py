@@ -29,6 +29,9 @@ SHARE = 0.75
 LEAST = (0.10, 0.12, 0.20, 0.15)
 #: A group's estimate is drawn to that of all documents as by so many more vectors.
 PRIOR = 50
+#: A group's rows are dealt over so many splits when they meet what was found for the group,
+#: so a group that holds much of the corpus is never handled by one task.
+SPLITS = 32
 #: Chance that a vector from a group's normal distribution is rejected.
 REJECTED = 1e-4
 
@@ -147,8 +150,14 @@ def _distance() -> Column:
     return sum((F.col(f"p{i}{j}") * off[i] * off[j] for i, j in PAIRS), F.lit(0.0))
 
 
+def _join_groups(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows (grp, split, ...) with what was found for their group."""
+    copies = found.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    return rows.join(copies, ["grp", "split"], how)
+
+
 def group_estimates(vectors: DataFrame, keep) -> DataFrame:
-    """The minimum-covariance-determinant estimate of each group (grp, x0, x1, ...).
+    """The minimum-covariance-determinant estimate of each group (grp, split, x0, x1, ...).
 
     ``keep`` writes a frame and returns it as read back. Concentration steps go on until
     the mean log determinant no longer falls by a thousandth.
@@ -157,18 +166,18 @@ def group_estimates(vectors: DataFrame, keep) -> DataFrame:
     quartiles = vectors.groupBy("grp").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(VECTOR)))
     near = sum((F.pow((F.col(x) - F.col(f"q{i}")[1]) / ((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35 + LEAST[i]), 2)
                 for i, x in enumerate(VECTOR)), F.lit(0.0))
-    measured = vectors.join(quartiles, "grp").select("grp", *VECTOR, near.alias("distance"))
+    measured = _join_groups(vectors, quartiles).select("grp", "split", *VECTOR, near.alias("distance"))
     before, best = math.inf, None
     while True:
         cuts = measured.groupBy("grp").agg(F.percentile_approx("distance", SHARE, 1000).alias("cut"))
-        sums = keep(measured.join(cuts, "grp").where("distance <= cut").groupBy("grp").agg(*_sums()))
+        sums = keep(_join_groups(measured, cuts).where("distance <= cut").groupBy("grp").agg(*_sums()))
         pooled = _moments(sums.agg(*(F.sum(c).alias(c) for c in sums.columns[1:])).first())
         found = keep(_estimates(sums, pooled))
         now = found.agg(F.sum(F.col("n") * F.col("logdet")) / F.sum("n")).first()[0]
         if now is None or now > before - 1e-3:
             return found if best is None else best
         before, best = now, found
-        measured = vectors.join(found, "grp").select("grp", *VECTOR, _distance().alias("distance"))
+        measured = _join_groups(vectors, found).select("grp", "split", *VECTOR, _distance().alias("distance"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -179,14 +188,15 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     keep = Materializer(docs.sparkSession, "outliers")
     group = F.concat_ws("\u0001", F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))).alias("grp")
-    counted = add_text_counts(docs.select("doc_id", group, "text")).drop("text")
+    split = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SPLITS)).cast("int").alias("split")
+    counted = add_text_counts(docs.select("doc_id", group, split, "text")).drop("text")
     counted = keep(counted.select("*", base_failed().alias("base_failed"), *(x.alias(n) for x, n in zip(_vector(), VECTOR, strict=True))))
-    estimates = group_estimates(counted.where(~F.col("base_failed")).select("grp", *VECTOR), keep)
+    estimates = group_estimates(counted.where(~F.col("base_failed")).select("grp", "split", *VECTOR), keep)
     limit = _chi2_quantile(1 - REJECTED)
     # three quarters of a normal sample spread less than the whole
     scale = SHARE / _even_chi2(_chi2_quantile(SHARE))[1]
     distance = F.when(~F.col("base_failed"), _distance() / scale)
-    return counted.join(estimates.drop("n"), "grp", "left").select(
+    return _join_groups(counted, estimates.drop("n"), "left").select(
         "doc_id", *COUNTS[:5], "base_failed", F.coalesce(distance <= limit, F.lit(False)).alias("kept"), distance.alias("distance"))
 
 
