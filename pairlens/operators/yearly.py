@@ -69,13 +69,21 @@ def best_worst_year(yearly: DataFrame) -> DataFrame:
 
 def yearly_return_ranks(yearly: DataFrame) -> DataFrame:
     """Rank tickers against each other within each year; equal returns share
-    a rank. ``percentile`` is 100 for the best and 0 for the worst."""
+    a rank. ``percentile`` is 100 for the best and 0 for the worst.
+
+    Tickers are first counted per year and whole percent of return. A ticker's
+    rank is the number of tickers in higher percents plus its rank inside its own, so
+    no task sorts all tickers of a year.
+    """
+    rows = yearly.select("ticker", "year", "return_pct", F.floor("return_pct").alias("whole"))
     by_year = Window.partitionBy("year")
-    ranked = yearly.select(
-        "ticker", "year", "return_pct",
-        F.rank().over(by_year.orderBy(F.col("return_pct").desc())).cast("int").alias("rank"),
-        F.count("*").over(by_year).alias("tickers"),
-    )
+    higher = by_year.orderBy(F.col("whole").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("year", "whole").agg(F.count("*").alias("n")).select(
+        "year", "whole", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("higher"),
+        F.sum("n").over(by_year).alias("tickers"))
+    inside = F.rank().over(Window.partitionBy("year", "whole").orderBy(F.col("return_pct").desc()))
+    ranked = rows.join(counts, ["year", "whole"]).select(
+        "ticker", "year", "return_pct", (F.col("higher") + inside).cast("int").alias("rank"), "tickers")
     pct = F.when(F.col("tickers") == 1, F.lit(100.0)).otherwise(
         (F.col("tickers") - F.col("rank")) / (F.col("tickers") - 1) * 100.0)
     return ranked.withColumn("percentile", pct)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pairlens.functions.columns import DEFAULT_STAKE, pct_change, scaled_ratio
 from pairlens.operators.pairs import PAIR
 from pairlens.operators.profiles import pair_names
-from pairlens.operators.series import first_closes
+from pairlens.operators.series import closes_on_one_axis, first_closes
 from pairlens.operators.yearly import yearly_endpoints
 
 REQUEST_KEY = ("ticker1", "ticker2", "start_date")
@@ -152,7 +152,6 @@ def request_outputs(clean: DataFrame, history: DataFrame, profile_raw: DataFrame
     all requests at once, so one request's data never holds up another.
     """
     from pairlens.operators import news, profiles as pf
-    from pairlens.operators.pairs import pair_sides
 
     reqs = valid_request_keys(clean)
     keys = start_keys(reqs)
@@ -168,28 +167,22 @@ def request_outputs(clean: DataFrame, history: DataFrame, profile_raw: DataFrame
                     .otherwise(F.col("ticker2")).alias("winner")))
 
     firsts = (years.groupBy("ticker", "start_date")
-              .agg(F.min_by("first_close", "first_date").alias("first_close")))
-    f1 = firsts.select(F.col("ticker").alias("ticker1"), "start_date", F.col("first_close").alias("first1"))
-    f2 = firsts.select(F.col("ticker").alias("ticker2"), "start_date", F.col("first_close").alias("first2"))
-    based = (reqs.join(f1, ["ticker1", "start_date"]).join(f2, ["ticker2", "start_date"])
-             .withColumn("base_price", F.least("first1", "first2")))
-    sides = pair_sides(based)
-    c = history.select(F.col("ticker").alias("c_ticker"), "trade_date", "close")
-    per_day = sides.join(c, (sides["ticker"] == c["c_ticker"]) & (c["trade_date"] >= sides["start_date"]))
-    side_first = F.when(F.col("side") == 1, F.col("first1")).otherwise(F.col("first2"))
-    per_day = per_day.withColumn("normalized", F.try_divide(F.col("close"), side_first) * F.col("base_price"))
-
-    def on_one_axis(value: str, names: tuple[str, str]) -> DataFrame:
-        return per_day.groupBy(*REQUEST_KEY, "trade_date").agg(
-            F.max(F.when(F.col("side") == 1, F.col(value))).alias(names[0]),
-            F.max(F.when(F.col("side") == 2, F.col(value))).alias(names[1]))
+              .agg(F.min_by("first_close", "first_date").alias("first_close"), F.max("year").alias("last_year")))
+    f1, f2 = (firsts.select(F.col("ticker").alias(f"ticker{n}"), "start_date", F.col("first_close").alias(f"first{n}"),
+                            F.col("last_year").alias(f"last_year{n}")) for n in (1, 2))
+    based = reqs.join(f1, ["ticker1", "start_date"]).join(f2, ["ticker2", "start_date"]).select(
+        "*", F.least("first1", "first2").alias("base_price"),
+        F.explode(F.sequence(F.year("start_date"), F.greatest("last_year1", "last_year2"))).alias("year"))
+    per_day = closes_on_one_axis(based, history).where(F.col("trade_date") >= F.col("start_date"))
+    rebased = [(F.try_divide(F.col(f"close{n}"), F.col(f"first{n}")) * F.col("base_price")).alias(f"normalized{n}")
+               for n in (1, 2)]
 
     tickers = keys.select("ticker").distinct()
     latest = pf.latest_profiles(profile_raw)
     return {
         "grid": grid,
-        "price_overlay": on_one_axis("close", ("close1", "close2")),
-        "normalized_overlay": on_one_axis("normalized", ("normalized1", "normalized2")),
+        "price_overlay": per_day.select(*REQUEST_KEY, "trade_date", "close1", "close2"),
+        "normalized_overlay": per_day.select(*REQUEST_KEY, "trade_date", *rebased),
         "profile_cards": pf.profile_card(tickers, latest),
         "headlines": news.news_digest(news.top_news(news.current_feeds(news_raw), 5))
         .join(tickers, "ticker", "left_semi"),

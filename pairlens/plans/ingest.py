@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlens.operators.bars import REQUIRED_BAR_COLUMNS, latest_bars
-from pairlens.operators.news import current_feeds, news_article_archive, news_quarantine
+from pairlens.operators.news import article_sightings, current_feeds, fold_sightings, news_quarantine
 from pairlens.operators.profiles import latest_profiles, profile_quarantine
 from pairlens.operators.requests import clean_requests
 from pairlens.plans import maintained as mt
@@ -24,12 +24,12 @@ def ingest_price_history(raw: DataFrame, out_path: str) -> dict:
     """Write the clean daily price table to ``out_path``, replacing it, and report
     raw rows, bars and bars with a null, NaN or zero close.
 
-    The table is partitioned by trade month and sorted by ticker inside each
+    The table is partitioned by trade year and sorted by ticker inside each
     file, so scans by date prune folders and scans by ticker skip row groups.
     """
     require_columns(raw, REQUIRED_BAR_COLUMNS, "price history")
-    clean = latest_bars(raw).withColumn(mt.PART, mt.month_part("trade_date"))
-    (clean.repartition(mt.PART).sortWithinPartitions(mt.PART, "ticker", "trade_date")
+    clean = latest_bars(raw).withColumn(mt.PART, F.year("trade_date"))
+    (mt.spread_by_part(clean, "ticker", "trade_date")
      .write.mode("overwrite").partitionBy(mt.PART).parquet(out_path))
     stored = raw.sparkSession.read.parquet(out_path)
     counts = stored.agg(
@@ -75,22 +75,21 @@ def ingest_news_feeds(raw: DataFrame, feeds_path: str, quarantine_path: str) ->
             "quarantined": spark.read.parquet(quarantine_path).count()}
 
 
-def append_new_articles(raw: DataFrame, archive_path: str) -> int:
-    """Append the articles whose uuid the archive at ``archive_path`` lacks;
-    rows already archived are never rewritten. Returns the number appended."""
-    spark = raw.sparkSession
-    found = news_article_archive(raw)
-    if mt.table_exists(spark, archive_path):
-        known = spark.read.parquet(archive_path).select("uuid")
-        found = found.join(known, "uuid", "left_anti")
-    found = found.checkpoint()
-    found.write.mode("append").parquet(archive_path)
-    return found.count()
+def append_article_sightings(raw: DataFrame, archive_path: str) -> DataFrame:
+    """Append the article sightings of new snapshots and return the archive, one row per article.
+
+    Stored rows are never rewritten: the archive keeps one row per article,
+    ticker and snapshot, and is folded when it is read. A snapshot delivered again
+    adds rows that the fold ignores, so a repeated run changes no result.
+    """
+    article_sightings(raw).write.mode("append").parquet(archive_path)
+    return fold_sightings(raw.sparkSession.read.parquet(archive_path))
 
 
 def write_clean_requests(requests: DataFrame, prices: DataFrame, valid_path: str, rejected_path: str) -> dict:
     """Write valid requests and, separately, rejected ones with their reason."""
-    clean = clean_requests(requests, prices).checkpoint()
+    clean = clean_requests(requests, prices)
     clean.where("valid").write.mode("overwrite").parquet(valid_path)
     clean.where("NOT valid").write.mode("overwrite").parquet(rejected_path)
-    return {"valid": clean.where("valid").count(), "rejected": clean.where("NOT valid").count()}
+    spark = requests.sparkSession
+    return {"valid": spark.read.parquet(valid_path).count(), "rejected": spark.read.parquet(rejected_path).count()}

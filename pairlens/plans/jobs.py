@@ -210,8 +210,10 @@ def growth_top_k_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 # --- bars and feed audits ----------------------------------------------------
 
 def ingest_price_history_job(spark: SparkSession, base: str) -> DataFrame:
-    """The clean daily price table: one row per ticker and trading date."""
-    return bars.latest_bars(_prices(spark, base))
+    """Writes the clean daily price table, one row per ticker and trading date, and reads it back."""
+    table = scratch_folder(spark, "prices") + "/prices"
+    ingest.ingest_price_history(_prices(spark, base), table)
+    return spark.read.parquet(table).select(*bars.CLEAN_BAR_COLUMNS)
 
 
 def corporate_actions_job(spark: SparkSession, base: str) -> DataFrame:
@@ -242,8 +244,10 @@ def delisted_tickers_job(spark: SparkSession, base: str) -> DataFrame:
 # --- profiles and news -------------------------------------------------------
 
 def ingest_profiles_job(spark: SparkSession, base: str) -> DataFrame:
-    """The latest valid profile of every ticker as a flat table."""
-    return _profiles(spark, base)
+    """Writes the latest valid profile of every ticker, and unusable rows apart; returns the profiles."""
+    folder = scratch_folder(spark, "profiles")
+    ingest.ingest_profiles(_profile_rows(spark, base), f"{folder}/profiles", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/profiles")
 
 
 def profile_history_job(spark: SparkSession, base: str) -> DataFrame:
@@ -267,8 +271,10 @@ def profile_52w_check_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_news_feeds_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each ticker's current news feed, articles in provider order."""
-    return news.current_feeds(_news_rows(spark, base))
+    """Writes each ticker's current news feed, and unusable rows apart; returns the feeds."""
+    folder = scratch_folder(spark, "news-feeds")
+    ingest.ingest_news_feeds(_news_rows(spark, base), f"{folder}/feeds", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/feeds")
 
 
 def top_news_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -282,8 +288,8 @@ def news_digest_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def news_article_archive_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct news article ever seen, by uuid."""
-    return news.news_article_archive(_news_rows(spark, base))
+    """Appends the articles of all snapshots to an archive and returns one row per article."""
+    return ingest.append_article_sightings(_news_rows(spark, base), scratch_folder(spark, "news-archive") + "/sightings")
 
 
 def payload_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
@@ -300,14 +306,24 @@ def approx_articles_per_ticker_job(spark: SparkSession, base: str) -> DataFrame:
 # --- requests ----------------------------------------------------------------
 
 def clean_comparison_requests_job(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised requests with validity and the reason for rejection."""
-    return rq.clean_requests(_requests(spark, base), _prices(spark, base))
+    """Writes valid requests, and rejected ones with their reason apart; returns both."""
+    folder = scratch_folder(spark, "requests")
+    ingest.write_clean_requests(_requests(spark, base), _prices(spark, base), f"{folder}/valid", f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/valid").unionByName(spark.read.parquet(f"{folder}/rejected"))
 
 
 def answer_comparison_requests_job(spark: SparkSession, base: str) -> DataFrame:
-    """The whole comparison for every distinct valid request."""
-    clean = rq.clean_requests(_requests(spark, base), _prices(spark, base))
-    return compare.answer_requests(clean, bars.close_series(_prices(spark, base)), _profiles(spark, base))
+    """The whole comparison for every distinct valid request.
+
+    Also writes, per request, its yearly grid and price overlays, and the profile
+    cards and headlines of its tickers.
+    """
+    keep = Materializer(spark, "answers")
+    clean = keep(rq.clean_requests(_requests(spark, base), _prices(spark, base)))
+    history = keep(bars.close_series(_prices(spark, base)))
+    outputs = compare.request_outputs(clean, history, _profile_rows(spark, base), _news_rows(spark, base))
+    compare.write_request_outputs(outputs, f"{keep.folder}/outputs")
+    return compare.answer_requests(clean, history, _profiles(spark, base))
 
 
 def requests_daily_summary_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Tables kept current by merging batches into them, on plain Parquet.
 
-A maintained table is a Parquet folder partitioned by a coarse column ``part``
-(a trade month, or a hash bucket of the key). A merge reads only the
-partitions the batch touches, combines them with the batch, checkpoints the
-result (so the write never reads the files it replaces, and a lost executor
-recomputes from the checkpoint rather than from half-written files), and
-replaces exactly those partitions with Spark's dynamic partition overwrite.
+A maintained table is a folder of Parquet files, partitioned by a coarse column
+``part`` (a trade month, or a hash bucket of the key). A merge reads only the
+partitions the batch touches and writes them anew to a folder of its own,
+``version=<id>``. Then it publishes, in one rename, a small list that names the
+current folder of every partition. Readers follow the newest list, so a merge
+that stops anywhere before the rename changes nothing, and its batch can simply
+be applied again. Files that are no longer listed stay until somebody removes them, so
+running readers keep what they read.
 
 Two merge rules cover every table here:
 
@@ -16,20 +18,22 @@ Two merge rules cover every table here:
   names (for example a streaming aggregate in update mode); those keys are
   replaced and the others are kept. Replaying a batch is again a no-op.
 
-The set of touched partitions is collected to the Spark driver; it is bounded by
+The list of partitions passes through the Spark driver; it is bounded by
 the partitioning (months in the calendar, or the bucket count), not by data.
+A table has one writer at a time; a second one fails when it publishes.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlens.session import checkpoint_root
-
 PART = "part"
+LISTS = "_published"
 
 
 def month_part(date_col: str = "trade_date") -> Column:
@@ -42,23 +46,59 @@ def bucket_part(*cols: str, buckets: int = 16) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def spread_by_part(df: DataFrame, *sort_cols: str) -> DataFrame:
+    """Rows dealt by partition for a partitioned write; adaptive execution splits
+    a large partition over several tasks and puts small ones together."""
+    return df.hint("rebalance", F.col(PART)).sortWithinPartitions(PART, *sort_cols)
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system of ``path`` and a function that makes its path objects."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new_path
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, new_path = _files(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(new_path(path))] if fs.exists(new_path(path)) else []
+
+
+def _published(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest list (0: none yet), and the version folder of each partition folder."""
+    number = max((int(n) for n in _names(spark, f"{path}/{LISTS}") if n.isdigit()), default=0)
+    if not number:
+        return 0, {}
+    return number, json.loads(spark.read.text(f"{path}/{LISTS}/{number:010d}", wholetext=True).first()[0])
+
+
+def _publish(spark: SparkSession, path: str, number: int, folders: dict[str, str]) -> None:
+    """Make ``folders`` the table's content; fails if another writer was faster."""
+    fs, new_path = _files(spark, path)
+    draft = new_path(f"{path}/{LISTS}/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+    out.close()
+    final = new_path(f"{path}/{LISTS}/{number:010d}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer changed the table at {path}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a table: at least one partition folder or data file."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(f"{PART}=") or (name.endswith(".parquet") and status.isFile()):
-            return True
-    return False
+    """Whether ``path`` holds a maintained table with published rows."""
+    return bool(_published(spark, path)[1])
+
+
+def _folder(value) -> str:
+    return f"{PART}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The maintained table without its partition column."""
-    return spark.read.parquet(path).drop(PART)
+def read_table(spark: SparkSession, path: str, parts: Sequence | None = None) -> DataFrame:
+    """The maintained table without its partition column, or only its partitions ``parts``."""
+    _, folders = _published(spark, path)
+    wanted = set(folders) if parts is None else {_folder(p) for p in parts} & set(folders)
+    # without any wanted partition, one is read for its columns alone
+    read = spark.read.parquet(*[f"{path}/{folders[f]}/{f}" for f in sorted(wanted or folders)])
+    return read if wanted else read.where(F.lit(False))
 
 
 def _touched(incoming: DataFrame) -> list:
@@ -66,19 +106,23 @@ def _touched(incoming: DataFrame) -> list:
 
 
 def _with_stored(spark: SparkSession, path: str, parts: list, incoming: DataFrame) -> DataFrame | None:
-    """The stored rows of the touched partitions, or None for a new table."""
-    if parts and table_exists(spark, path):
-        return (spark.read.schema(incoming.schema).parquet(path)
-                .where(F.col(PART).isin(parts)).select(*incoming.columns))
-    return None
+    """The stored rows of the touched partitions, or None if there are none."""
+    _, folders = _published(spark, path)
+    found = [f"{path}/{folders[f]}/{f}" for f in map(_folder, parts) if f in folders]
+    if not found:
+        return None
+    return (spark.read.schema(incoming.schema).option("basePath", path).parquet(*found)
+            .select(*incoming.columns))
 
 
 def _write(merged: DataFrame, path: str, sort_cols: Sequence[str]) -> None:
-    checkpoint_root(merged.sparkSession)
-    merged = merged.checkpoint()
-    (merged.repartition(PART).sortWithinPartitions(PART, *sort_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(path))
+    """Write whole partitions to a new version folder, then publish them."""
+    spark = merged.sparkSession
+    number, folders = _published(spark, path)
+    version = f"version=v{uuid.uuid4().hex}"
+    spread_by_part(merged, *sort_cols).write.partitionBy(PART).parquet(f"{path}/{version}")
+    written = [n for n in _names(spark, f"{path}/{version}") if n.startswith(f"{PART}=")]
+    _publish(spark, path, number + 1, folders | dict.fromkeys(written, version))
 
 
 def merge_greatest(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],

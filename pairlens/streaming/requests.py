@@ -29,7 +29,7 @@ WATERMARK_DELAY = "7 days 1 hour"
 
 
 def _demand_for_buckets(spark: SparkSession, sessions_table: str, buckets: list) -> DataFrame:
-    rows = mt.read_table(spark, sessions_table).where(mt.bucket_part(*PAIR, buckets=BUCKETS).isin(buckets))
+    rows = mt.read_table(spark, sessions_table, buckets)
     return (rows.groupBy(*PAIR)
             .agg(F.sum("n").alias("requests"), F.count("*").alias("sessions"),
                  F.min("first_requested").alias("first_requested"),
@@ -98,7 +98,7 @@ def stream_request_counts(spark: SparkSession, base: str, target: str,
         months = [r[0] for r in batch.select(mt.PART).distinct().collect()]
         mt.replace_keys(spark, sessions_table, batch, ["window_end", "session_id"])
         if months:
-            rows = mt.read_table(spark, sessions_table).where(month_of().isin(months))
+            rows = mt.read_table(spark, sessions_table, months)
             hourly = (rows.groupBy("window_end")
                       .agg(F.sum("n").alias("requests"), F.count("*").alias("sessions"))
                       .select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"),

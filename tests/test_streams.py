@@ -4,12 +4,13 @@ whatever the micro-batch split, and survive a restart."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from pairlens.plans import jobs
-from pairlens.plans import ingest
+from pairlens.plans import ingest, maintained
 from pairlens.streaming import payloads, prices, requests
 from tests.compare import assert_same_frames
 
@@ -32,16 +33,43 @@ def split_dir(tiny_dir, tmp_path_factory):
     return base
 
 
-def test_stream_price_history_equals_batch(spark, split_dir, tiny_dir, scratch_dir):
-    got = prices.stream_price_history(spark, split_dir, scratch_dir, max_files_per_trigger=1)
-    assert_same_frames(got, jobs.ingest_price_history_job(spark, tiny_dir))
-
-
-def test_stream_price_history_resumes_after_stop(spark, split_dir, tiny_dir, scratch_dir):
-    # the first run reads everything; a second run over the same progress adds nothing
-    prices.stream_price_history(spark, split_dir, scratch_dir, max_files_per_trigger=2)
-    again = prices.stream_price_history(spark, split_dir, scratch_dir, max_files_per_trigger=2)
-    assert_same_frames(again, jobs.ingest_price_history_job(spark, tiny_dir))
+STREAMS = {
+    "prices": (prices.stream_price_history, jobs.ingest_price_history_job),
+    "profiles": (payloads.stream_profile_latest, jobs.ingest_profiles_job),
+    "articles": (payloads.stream_news_articles, None),
+    "pair demand": (requests.stream_pair_demand, jobs.pair_demand_job),
+    "hours": (requests.stream_request_counts, None),
+    "scoreboard": (prices.stream_scoreboard, jobs.scoreboard_job),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_goes_on_after_a_failed_write_and_new_files(spark, tiny_dir, scratch_dir, monkeypatch, name):
+    run, batch = STREAMS[name]
+    base, more = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "more")
+    for table in ("price_history", "profile_payloads", "news_payloads", "comparison_requests"):
+        _split_table(tiny_dir, table, more, 3)
+        os.makedirs(os.path.join(base, f"{table}.parquet"))
+        for part in ("part-000", "part-001"):
+            shutil.copy(os.path.join(more, f"{table}.parquet", f"{part}.parquet"), os.path.join(base, f"{table}.parquet"))
+    publish, calls = maintained._publish, []
+
+    def fail_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made-up failure between writing and publishing")
+        publish(*args)
+
+    monkeypatch.setattr(maintained, "_publish", fail_second)
+    target = os.path.join(scratch_dir, "out")
+    with pytest.raises(Exception, match="made-up failure"):
+        run(spark, base, target, max_files_per_trigger=1)
+    run(spark, base, target, max_files_per_trigger=1)
+    for table in ("price_history", "profile_payloads", "news_payloads", "comparison_requests"):
+        shutil.copy(os.path.join(more, f"{table}.parquet", "part-002.parquet"), os.path.join(base, f"{table}.parquet"))
+    got = run(spark, base, target, max_files_per_trigger=1)
+    expected = batch(spark, tiny_dir) if batch else run(spark, more, os.path.join(scratch_dir, "whole"), max_files_per_trigger=1)
+    assert_same_frames(got, expected)
 
 
 def test_merge_price_batches_in_any_order(spark, tiny_dir, scratch_dir):
@@ -52,11 +80,6 @@ def test_merge_price_batches_in_any_order(spark, tiny_dir, scratch_dir):
     assert_same_frames(got, jobs.ingest_price_history_job(spark, tiny_dir))
 
 
-def test_stream_profile_latest_equals_batch(spark, split_dir, tiny_dir, scratch_dir):
-    got = payloads.stream_profile_latest(spark, split_dir, scratch_dir, max_files_per_trigger=1)
-    assert_same_frames(got, jobs.ingest_profiles_job(spark, tiny_dir))
-
-
 def test_stream_news_articles_first_seen(spark, split_dir, tiny_dir, scratch_dir):
     got = payloads.stream_news_articles(spark, split_dir, scratch_dir, max_files_per_trigger=1)
     archive = jobs.news_article_archive_job(spark, tiny_dir)
@@ -65,11 +88,6 @@ def test_stream_news_articles_first_seen(spark, split_dir, tiny_dir, scratch_dir
     assert joined.count() == archive.count()
 
 
-def test_stream_pair_demand_equals_batch(spark, split_dir, tiny_dir, scratch_dir):
-    got = requests.stream_pair_demand(spark, split_dir, scratch_dir, max_files_per_trigger=1)
-    assert_same_frames(got, jobs.pair_demand_job(spark, tiny_dir))
-
-
 def test_stream_request_counts_equal_exact_counts(spark, split_dir, tiny_dir, scratch_dir):
     got = requests.stream_request_counts(spark, split_dir, scratch_dir, max_files_per_trigger=1)
     reqs = spark.read.parquet(os.path.join(tiny_dir, "comparison_requests.parquet"))
@@ -84,8 +102,3 @@ def test_stream_request_counts_equal_exact_counts(spark, split_dir, tiny_dir, sc
     assert missing.count() <= exact.count() * 0.01
     both = exact.join(got, ["window_start", "window_end", "requests", "sessions"])
     assert both.count() + missing.count() >= exact.count() - 1
-
-
-def test_stream_scoreboard_equals_batch(spark, split_dir, tiny_dir, scratch_dir):
-    got = prices.stream_scoreboard(spark, split_dir, scratch_dir, max_files_per_trigger=2)
-    assert_same_frames(got, jobs.scoreboard_job(spark, tiny_dir))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pairlens.operators import bars, news, profiles, series
 from pairlens.plans import ingest, jobs
 from tests.compare import assert_same_frames
 
@@ -19,7 +20,7 @@ def test_ingest_price_history_writes_and_reports(spark, tiny_dir, scratch_dir):
     out = os.path.join(scratch_dir, "prices")
     report = ingest.ingest_price_history(raw, out)
     stored = spark.read.parquet(out).drop("part")
-    assert_same_frames(stored, jobs.ingest_price_history_job(spark, tiny_dir))
+    assert_same_frames(stored, bars.latest_bars(raw))
     bars = stored.count()
     assert report["raw_rows"] == raw.count() and report["bars"] == bars
     assert report["null_close"] == stored.where(F.col("close").isNull()).count()
@@ -34,24 +35,20 @@ def test_ingest_profiles_and_feeds_write_quarantine(spark, small_dir, scratch_di
     feeds = ingest.ingest_news_feeds(_raw(spark, small_dir, "news_payloads"),
                                      os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "nq"))
     quarantined = jobs.payload_quarantine_job(spark, small_dir)
-    assert prof["profiles"] == jobs.ingest_profiles_job(spark, small_dir).count()
-    assert feeds["articles"] == jobs.ingest_news_feeds_job(spark, small_dir).count()
+    assert prof["profiles"] == profiles.latest_profiles(_raw(spark, small_dir, "profile_payloads")).count()
+    assert feeds["articles"] == news.current_feeds(_raw(spark, small_dir, "news_payloads")).count()
     assert prof["quarantined"] + feeds["quarantined"] == quarantined.count()
 
 
-def test_archive_appends_only_new_articles(spark, small_dir, scratch_dir):
+def test_archive_in_two_runs_equals_one_run(spark, small_dir, scratch_dir):
     raw = _raw(spark, small_dir, "news_payloads")
     path = os.path.join(scratch_dir, "archive")
-    older = raw.where(F.col("fetched_at") < F.lit("2025-06-01").cast("timestamp"))
-    first = ingest.append_new_articles(older, path)
-    before = spark.read.parquet(path).collect()
-    added = ingest.append_new_articles(raw, path)
-    after = spark.read.parquet(path)
-    assert after.count() == first + added == jobs.news_article_archive_job(spark, small_dir).count()
-    def frozen(rows):
-        return {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows}
-
-    assert frozen(before) <= frozen(after.collect())
+    ingest.append_article_sightings(raw.where(F.col("fetched_at") < F.lit("2025-06-01").cast("timestamp")), path)
+    before = set(os.listdir(path))
+    # the second delivery repeats all snapshots of the first
+    archive = ingest.append_article_sightings(raw, path)
+    assert before < set(os.listdir(path))
+    assert_same_frames(archive, news.news_article_archive(raw))
 
 
 def test_clean_requests_split_valid_and_rejected(spark, small_dir, scratch_dir):
@@ -74,7 +71,7 @@ def test_compare_outputs_agree_with_the_single_reports(spark, small_dir):
 
 
 def test_request_outputs_are_written_per_request(spark, small_dir, scratch_dir):
-    from pairlens.operators import bars, requests as rq
+    from pairlens.operators import requests as rq
     from pairlens.plans.compare import request_outputs, write_request_outputs
     clean = rq.clean_requests(_raw(spark, small_dir, "comparison_requests"), _raw(spark, small_dir, "price_history"))
     history = bars.close_series(_raw(spark, small_dir, "price_history"))
@@ -92,3 +89,6 @@ def test_request_outputs_are_written_per_request(spark, small_dir, scratch_dir):
     expected = jobs.yearly_winner_job(spark, small_dir).join(
         default.select("ticker1", "ticker2").distinct(), ["ticker1", "ticker2"], "left_semi")
     assert_same_frames(default, expected.select("ticker1", "ticker2", "year", "return1", "return2", "winner"))
+    overlay = spark.read.parquet(os.path.join(scratch_dir, "price_overlay")).where("start_date = DATE'2015-01-01'")
+    requested = overlay.select("ticker1", "ticker2").distinct()
+    assert_same_frames(overlay.drop("start_date"), series.price_overlay(requested, history.where("trade_date >= '2015-01-01'")))
