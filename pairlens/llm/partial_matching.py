@@ -201,7 +201,7 @@ def _score(parts: int, total: int, distinct: int, docs: pa.Table, answers: pa.Ta
         data, rows = utf8(piece.column("text")), len(piece)
         keys, row = tokens(*data)
         count = known["word"][1][np.searchsorted(known["word"][0], keys)]
-        base = np.bincount(row, np.log10((count + 1) / ((total + 1) * (distinct + 1))), rows)
+        base = np.bincount(row, np.log10((count + 1) / (total + distinct + 1)), rows)
         n_known = np.bincount(row, count > 0, rows).astype(np.int64)
         keys, gram_row = grams(*data)
         inside = np.uint64(max(1, rows.bit_length()))
@@ -221,8 +221,9 @@ def score_texts(docs: DataFrame, learned) -> DataFrame:
 
     ``learned`` is a column that says which documents the model learns from. Scores are log10 of
     the chance of the whole text, A-Z in lower case; null counts as an empty text, which holds only its end.
-    base_score adds log10((c + 1) / ((N + 1) (V + 1))) over words and the end, with c the token's, N all
-    and V the distinct tokens of learned texts. Words are counted by 63-bit hashes.
+    base_score adds log10((c + 1) / (N + V + 1)) over words and the end, with c the token's, N all
+    and V the distinct tokens of learned texts, so that the chances of these and of one unknown
+    token add up to one. Words are counted by 63-bit hashes.
     """
     keep = Materializer(docs.sparkSession, "partial-matching")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), learned.alias("learned"))

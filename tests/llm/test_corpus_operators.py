@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pairlens.llm import byte_bpe, chat, decontamination, outliers, partial_matching, repeats, similarity_join, token_files, toxicity
 from pairlens.llm.fragments import plain_tokenizer, tokenizer_json
@@ -147,6 +150,15 @@ def test_chances_of_all_next_symbols_add_up_to_one():
     assert len(chances) == 257 and abs(chances.sum() - 1) < 1e-9
 
 
+def test_base_scores_follow_from_word_counts(spark):
+    texts = [*ODD, "a b A", "b c", "new a"]
+    tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
+    counts = Counter(w for k, found in enumerate(tokens) if k % 5 for w in found)
+    size = counts.total() + len(counts) + 1
+    rows = partial_matching.score_texts(documents(spark, texts), F.col("doc_id") % 5 != 0).orderBy("doc_id").collect()
+    assert [r.base_score for r in rows] == pytest.approx([sum(math.log10((counts[w] + 1) / size) for w in found) for found in tokens])
+
+
 def _bytes(texts):
     from pairlens.llm.text import utf8
 
