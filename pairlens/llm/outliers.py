@@ -25,8 +25,9 @@ SIZE = 4
 #: Share of a group's vectors that centre and spread are taken from.
 SHARE = 0.75
 #: Least standard deviation of log word length and of the roots of the shares of
-#: symbols, repeated lines and repeated words; smaller spreads are no reason to reject.
-LEAST = (0.10, 0.12, 0.20, 0.15)
+#: symbols, repeated lines and repeated words. In a group that has none of these, one repeated line
+#: among three is no reason to reject, but each statistic alone can be.
+LEAST = (0.05, 0.06, 0.17, 0.14)
 #: A group's estimate is drawn to that of all documents as by so many more vectors.
 PRIOR = 50
 #: A group's rows are dealt over so many splits when they meet what was found for the group,
@@ -127,6 +128,8 @@ def _moments(row) -> np.ndarray:
 def _estimates(sums: DataFrame, pooled: np.ndarray) -> DataFrame:
     """Centre, inverse covariance and log determinant of each group, from its sums."""
     names = [f"m{i}" for i in range(SIZE)] + [f"p{i}{j}" for i, j in PAIRS] + ["logdet"]
+    # three quarters of a normal sample spread less than the whole
+    scale = SHARE / _even_chi2(_chi2_quantile(SHARE))[1]
 
     def run(batches):
         for batch in batches:
@@ -136,7 +139,7 @@ def _estimates(sums: DataFrame, pooled: np.ndarray) -> DataFrame:
                 mean, second = moments[1 : SIZE + 1], np.zeros((SIZE, SIZE))
                 for (i, j), v in zip(PAIRS, moments[SIZE + 1 :], strict=True):
                     second[i, j] = second[j, i] = v
-                spread = second - np.outer(mean, mean) + np.diag(np.square(LEAST))
+                spread = scale * (second - np.outer(mean, mean)) + np.diag(np.square(LEAST))
                 inverse = np.linalg.inv(spread)
                 out.append([*mean, *(inverse[i, j] * (1 if i == j else 2) for i, j in PAIRS), np.linalg.slogdet(spread)[1]])
             columns = [pa.array(c, pa.float64()) for c in zip(*out, strict=True)] if out else [pa.array([], pa.float64())] * len(names)
@@ -193,9 +196,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     counted = keep(counted.select("*", base_failed().alias("base_failed"), *(x.alias(n) for x, n in zip(_vector(), VECTOR, strict=True))))
     estimates = group_estimates(counted.where(~F.col("base_failed")).select("grp", "split", *VECTOR), keep)
     limit = _chi2_quantile(1 - REJECTED)
-    # three quarters of a normal sample spread less than the whole
-    scale = SHARE / _even_chi2(_chi2_quantile(SHARE))[1]
-    distance = F.when(~F.col("base_failed"), _distance() / scale)
+    distance = F.when(~F.col("base_failed"), _distance())
     return _join_groups(counted, estimates.drop("n"), "left").select(
         "doc_id", *COUNTS[:5], "base_failed", F.coalesce(distance <= limit, F.lit(False)).alias("kept"), distance.alias("distance"))
 

@@ -170,6 +170,18 @@ def test_text_counts():
     assert (n_words, chars, symbols, lines, repeated) == ([7, 0, 4], [8, 0, 4], [1, 0, 0], [1, 0, 0], [6, 0, 4])
 
 
+def test_one_extreme_statistic_rejects_a_document(spark):
+    rng = random.Random(4)
+    clean = [prose(rng, rng.randint(100, 200)) for _ in range(200)]
+    # every three neighbouring lines differ, so that lines repeat but no three words do
+    lines = "aaabaacabbabcacbaccbbbcbccc"
+    odd = [prose(rng, 100) + " #" * 20, "\n".join("fghe" + x for x in lines) + "\n" + prose(rng, 100), prose(rng, 50) + " abcd efgh abch" * 16]
+    docs = documents(spark, clean + odd).selectExpr("*", "'en' AS lang", "'web' AS source")
+    rows = outliers.judge_documents(docs).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.doc_id for r in rows if not r.kept] == [200, 201, 202]
+
+
 def test_grammar_tells_aimed_negated_and_reported_insults():
     reader = toxicity.ClauseReader({w: s for s, line in toxicity.WORDS.items() for w in line.split()})
     # made-up sentences
