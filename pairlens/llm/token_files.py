@@ -49,6 +49,7 @@ class WordEncoder(FragmentEncoder):
         letter = np.array([bytes([c]).isalpha() for c in range(256)])
         mark = np.array([33 <= c < 127 and not chr(c).isalnum() and c != ord("'") for c in range(256)])
         self.apart = ~SPACE[left] & SPACE[right] | letter[left] & mark[right]
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         for token in self.tokenizer.get_added_tokens_decoder().values():
             codes = np.frombuffer(token.content.encode(), dtype=np.uint8).astype(np.uint16)
             self.apart[codes[:-1] << 8 | codes[1:]] = False
@@ -56,7 +57,15 @@ class WordEncoder(FragmentEncoder):
         self.bare = plain_tokenizer(json.dumps(bare))
 
     def prepare(self, data: bytes) -> bytes:
-        return data.lower()
+        lower = data.lower()
+        out = bytearray(lower)
+        # added tokens stand for themselves in one spelling only
+        for token in self.added:
+            at = lower.find(token)
+            while at >= 0:
+                out[at : at + len(token)] = data[at : at + len(token)]
+                at = lower.find(token, at + 1)
+        return bytes(out)
 
     def ids_of(self, fragments: list[str]) -> list[list[int]]:
         """Single words of ASCII letters need neither normalising nor splitting."""

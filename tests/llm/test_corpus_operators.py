@@ -33,7 +33,7 @@ def documents(spark, texts):
 @pytest.mark.parametrize(("name", "encoder"), [("byte_bpe_50k.json", byte_bpe.ByteEncoder), ("word_bpe_49k.json", token_files.WordEncoder)])
 def test_fragments_give_the_ids_of_whole_texts(name, encoder):
     rng = random.Random(3)
-    letters = [*"abST 're\n\t .,!12É'ñ 　́😀<>|—", "'s", "<|endoftext|>", "  "]
+    letters = [*"abST 're\n\t .,!12É'ñ 　́😀<>|—", "'s", "<|endoftext|>", "<|EndOfText|>", "<|StartOfText|>", "  "]
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3000)]
     spec = tokenizer_json(name)
     whole = plain_tokenizer(spec).encode_batch(texts, add_special_tokens=False)
