@@ -1,9 +1,9 @@
 """Toxicity by a grammar of weighted finite-state transducers over clauses.
 
 Words become symbols: insult, threat, target, negation, speech. Small transducers each
-rewrite the symbols of a clause from left to right: one turns an insult that follows a
-target into an aimed insult, one marks what a negation within three words covers, one
-marks what follows a word of speech. They are composed into one machine, which reads every
+rewrite the symbols of a clause from left to right: one marks what a negation within three
+words covers, one marks what follows a word of speech, one turns a threat near a target into
+a menace, and one turns an insult before or after a target into an aimed insult. They are composed into one machine, which reads every
 clause that holds an insult or a threat. A document's score comes from its number of
 clauses by the weightiest symbol the machine gives them.
 
@@ -44,7 +44,7 @@ WORDS = {
 }
 OTHER = "other"
 #: What the machine can make of an insult or threat, weightiest first.
-FOUND = ("aimed", "insult", "threat", "negated", "reported")
+FOUND = ("aimed", "menace", "insult", "threat", "negated", "reported")
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".!?;:\n")] = True
@@ -62,8 +62,27 @@ class Transducer(NamedTuple):
 
 
 def aiming() -> Transducer:
-    """An insult after a target in the same clause is aimed at it."""
-    return Transducer(0, {(0, "target"): (1, "target"), (1, "insult"): (1, "aimed")})
+    """An insult is aimed at a target before or after it in the same clause; one after it shows at the target."""
+    arcs = {(0, "insult"): (2, "insult"), (1, "insult"): (1, "aimed")}
+    for s in ("target", "menace"):
+        arcs |= {(0, s): (1, s), (2, s): (1, "aimed")}
+    return Transducer(0, arcs)
+
+
+def threatening(reach: int = 3) -> Transducer:
+    """A threat at most ``reach`` words before or after a target is a menace, which shows at the later of the two."""
+    arcs = {(0, "target"): (("target", reach), "target"), (0, "threat"): (("threat", reach), "threat")}
+    for k in range(1, reach + 1):
+        for seen in ("target", "threat"):
+            later = (seen, k - 1) if k > 1 else 0
+            arcs |= {((seen, k), s): (later, s) for s in (OTHER, "insult", "negation", "speech", "negated", "reported")}
+        arcs |= {
+            (("target", k), "target"): (("target", reach), "target"),
+            (("target", k), "threat"): (("target", k - 1) if k > 1 else 0, "menace"),
+            (("threat", k), "target"): (("target", reach), "menace"),
+            (("threat", k), "threat"): (("threat", reach), "threat"),
+        }
+    return Transducer(0, arcs)
 
 
 def negating(reach: int = 3) -> Transducer:
@@ -71,13 +90,13 @@ def negating(reach: int = 3) -> Transducer:
     arcs = {(k, "negation"): (reach, "negation") for k in range(reach + 1)}
     for k in range(1, reach + 1):
         arcs |= {(k, s): (k - 1, s) for s in (OTHER, "target", "speech")}
-        arcs |= {(k, s): (k - 1, "negated") for s in ("insult", "aimed", "threat")}
+        arcs |= {(k, s): (k - 1, "negated") for s in ("insult", "threat")}
     return Transducer(0, arcs)
 
 
 def reporting() -> Transducer:
     """What follows a word of speech is reported, not said."""
-    return Transducer(0, {(0, "speech"): (1, "speech")} | {(1, s): (1, "reported") for s in ("insult", "aimed", "threat")})
+    return Transducer(0, {(0, "speech"): (1, "speech")} | {(1, s): (1, "reported") for s in ("insult", "threat")})
 
 
 def compose(first: Transducer, second: Transducer, symbols: list[str]) -> Transducer:
@@ -108,7 +127,10 @@ class ClauseReader:
 
     def __init__(self, lexicon: dict[str, str]):
         symbols = [*WORDS, OTHER]
-        self.machine = compose(compose(aiming(), negating(), symbols), reporting(), symbols)
+        # what is negated or reported is no longer aimed at anyone
+        self.machine = negating()
+        for following in (reporting(), threatening(), aiming()):
+            self.machine = compose(self.machine, following, symbols)
         entries = sorted(lexicon)
         keys = words(*utf8(pa.array(entries)), fold=True, between=_PARTED)
         order = np.argsort(keys.key)

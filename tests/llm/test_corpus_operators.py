@@ -185,6 +185,7 @@ def test_one_extreme_statistic_rejects_a_document(spark):
 def test_grammar_tells_aimed_negated_and_reported_insults():
     reader = toxicity.ClauseReader({w: s for s, line in toxicity.WORDS.items() for w in line.split()})
     # made-up sentences
-    texts = ["You are an idiot.", "What an idiot!", "He is not an idiot.", "She said idiot.", "I will kill it.", "All is well.", None]
+    texts = ["You are an idiot.", "What an idiot!", "He is not an idiot.", "She said idiot.", "I will kill it.", "All is well.", None,
+             "I will kill you.", "You, I will kill.", "Idiot, you!", "I will not kill you.", "No idiot, you see."]
     found = [toxicity.FOUND[int(row.argmax())] if row.any() else None for row in reader.counts(pa.array(texts))]
-    assert found == ["aimed", "insult", "negated", "reported", "threat", None, None]
+    assert found == ["aimed", "insult", "negated", "reported", "threat", None, None, "menace", "menace", "aimed", "negated", "negated"]
