@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pairlens.llm import byte_bpe, chat, decontamination, outliers, partial_matching, repeats, similarity_join, token_files, toxicity
 from pairlens.llm.fragments import plain_tokenizer, tokenizer_json
 from pairlens.session import scratch_folder
@@ -136,6 +137,15 @@ def test_edited_benchmark_passages_are_found(spark):
     assert texts[8][rows[0].start : rows[0].stop] == items[0].upper()
 
 
+def test_contaminated_rows_without_a_number_go(spark, scratch_dir):
+    rng = random.Random(9)
+    item, clean = prose(rng, 30), prose(rng, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, "so " + item), (None, clean), (3, item), (4, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in left} == {(None, clean), (4, None)}
+
+
 def test_chances_of_all_next_symbols_add_up_to_one():
     texts = pa.array(["abracadabra", "abra", "cadabra b"])
     keys, _ = partial_matching.grams(*_bytes(texts))
