@@ -4,7 +4,7 @@ One inserted, deleted or replaced letter changes the multiset of a word's letter
 most two places. The multiset is a binary vector with one dimension for every first,
 second, third ... occurrence of a letter. Its dimensions are dealt into parts; two
 vectors that differ in one or two dimensions agree on all parts but one or two. A word is
-entered under every such choice of parts, words that meet under one are compared letter by letter.
+entered under every such choice of parts, and words that meet under one are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -73,38 +73,41 @@ def _counts(held: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "n"])
 
 
-def letter_parts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of letters of each word, and a hash of its letter multiset in each of the PARTS parts."""
-    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    row = np.repeat(np.arange(len(words)), sizes)
+def letter_parts(letters: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """A hash of each word's letter multiset in each of the PARTS parts; ``row`` tells whose letter is whose."""
     order = np.lexsort((letters, row))
     letters, row = letters[order], row[order]
     new = np.flatnonzero(np.concatenate([[True], (letters[1:] != letters[:-1]) | (row[1:] != row[:-1])])) if len(row) else row
     nth = np.arange(len(row)) - np.repeat(new, np.diff(new, append=len(row)))
     dimension = mix((letters << 32 | nth).view(np.uint64))
-    hashes = np.zeros((len(words), PARTS), dtype=np.uint64)
+    hashes = np.zeros((rows, PARTS), dtype=np.uint64)
     rank = np.arange(256)
     rank[[ord(c) for c in FREQUENT_FIRST]] = range(len(FREQUENT_FIRST))
     np.add.at(hashes, (row, (rank[letters % 256] + nth) % PARTS), dimension)
-    return sizes, hashes
+    return hashes
 
 
-def signatures(words: list[str]) -> np.ndarray:
+def signatures(words: list[str], shortest: int) -> np.ndarray:
     """The keys under which each word is entered, one row a word.
 
     Words of equal length that differ in two dimensions meet under a choice of all parts but two. A word
     meets one that is a letter longer under a choice of all parts but one; it is entered once as the shorter
-    and once as the longer of the two.
+    and once as the longer of the two. An edit also leaves the first or the last letters as they are, so
+    every choice is entered with either of them, which keeps words of the same letters in other orders apart.
     """
-    sizes, hashes = letter_parts(words)
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    hashes = letter_parts(letters, np.repeat(np.arange(len(words)), sizes), len(words))
+    stops = np.cumsum(sizes)
+    near_end = np.arange(shortest // 2)
+    ends = [letters[at] @ (1 << 21 * near_end % 63) for at in ((stops - sizes)[:, None] + near_end, (stops - 1)[:, None] - near_end)]
     total, keys = hashes.sum(axis=1, dtype=np.uint64), []
-    for kind, (left_out, longer) in enumerate(
-            [(c, 0) for c in combinations(range(PARTS), 2)] + [((p,), longer) for p in range(PARTS) for longer in (0, 1)]):
-        # both entries of a part bear its number, so that shorter and longer words meet
-        label = kind if len(left_out) == 2 else 1000 + left_out[0]
-        kept = total - hashes[:, list(left_out)].sum(axis=1, dtype=np.uint64)
-        keys.append(mix(mix(kept + np.uint64(label)) + (sizes - longer).astype(np.uint64)))
+    # an odd number marks the choice of one part, whichever of the two roles the word has
+    choices = [((p, q), 2 * (p * PARTS + q), 0) for p, q in combinations(range(PARTS), 2)]
+    choices += [((p,), 2 * p + 1, longer) for p in range(PARTS) for longer in (0, 1)]
+    for left_out, label, longer in choices:
+        kept = mix(total - hashes[:, list(left_out)].sum(axis=1, dtype=np.uint64)) + (sizes - longer).astype(np.uint64)
+        keys += [mix(mix(kept) + mix((end << 1 | last).view(np.uint64)) + np.uint64(label)) for last, end in enumerate(ends)]
     return np.column_stack(keys).view(np.int64)
 
 
@@ -115,23 +118,22 @@ def near_words(words: DataFrame, shortest: int = 7) -> DataFrame:
     """
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = signatures(batch.column(0).to_pylist())
+            keys = signatures(batch.column(1).to_pylist(), shortest)
             offsets = pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                                             names=["word", "keys"])
-
-    # an edit leaves the first or the last letters of a word as they are, which is quick to compare
-    half = shortest // 2
-    entered = words.select("word").mapInArrow(enter, "word string, keys array<long>").select("word", F.explode("keys").alias("key"))
-    entered = entered.repartition("key").select(
-        "key", "word", F.xxhash64(F.substring("word", 1, half)).alias("head"), F.xxhash64(F.substring("word", -half, half)).alias("tail"))
-    a, b = entered.alias("a"), entered.alias("b")
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.word") < F.col("b.word"))
-                 & ((F.col("a.head") == F.col("b.head")) | (F.col("a.tail") == F.col("b.tail")))
-                 & (F.levenshtein("a.word", "b.word", 1) == 1))
-    links = met.select(F.col("a.word").alias("word"), F.col("b.word").alias("near")).distinct()
-    return links.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
-                        .alias("l")).select("l.word", "l.near")
+                                             names=["id", "keys"])
+
+    keep = Materializer(words.sparkSession, "near-words")
+    words = keep(words.select(F.monotonically_increasing_id().alias("id"), "word"))
+    # the planner takes the entries for as small as the words and would broadcast them
+    entered = words.mapInArrow(enter, "id long, keys array<long>").select("id", F.explode("keys").alias("key")).hint("merge")
+    met = entered.alias("a").join(entered.alias("b"), F.expr("a.key = b.key AND a.id < b.id"))
+    met = met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    for side in ("a", "b"):
+        met = met.join(words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
+    links = met.where(F.levenshtein("word_a", "word_b", 1) == 1)
+    both = F.array(*(F.struct(F.col(f"word_{x}").alias("word"), F.col(f"word_{y}").alias("near")) for x, y in ("ab", "ba")))
+    return links.select(F.explode(both).alias("l")).select("l.word", "l.near")
 
 
 def group_variants(counts: DataFrame, times: int = 10, shortest: int = 7) -> DataFrame:
