@@ -2,9 +2,10 @@
 
 One inserted, deleted or replaced letter changes the multiset of a word's letters in at
 most two places. The multiset is a binary vector with one dimension for every first,
-second, third ... occurrence of a letter. Its dimensions are dealt into parts; two
-vectors that differ in one or two dimensions agree on all parts but one or two. A word is
-entered under every such choice of parts, and words that meet under one are compared letter by letter.
+second, third ... occurrence of a letter. Its dimensions are dealt into four parts. Two
+vectors that differ in two dimensions agree on at least two of the parts, and two that differ in one
+dimension agree on the first two parts or on the last two. A word is entered under every
+such choice of parts, and words that meet under one are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pairlens.llm.text import mix
 from pairlens.session import Materializer
 
-#: Parts that the dimensions of a vector are dealt into. More parts make entries rarer and more numerous.
-PARTS = 6
+#: Parts that the dimensions of a vector are dealt into.
+PARTS = 4
 #: A task passes its counts on when it holds so many words.
 HELD_WORDS = 500_000
 
@@ -87,56 +88,54 @@ def letter_parts(letters: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return hashes
 
 
-def signatures(words: list[str], shortest: int) -> np.ndarray:
+def signatures(words: list[str]) -> np.ndarray:
     """The keys under which each word is entered, one row a word.
 
-    Words of equal length that differ in two dimensions meet under a choice of all parts but two. A word
-    meets one that is a letter longer under a choice of all parts but one; it is entered once as the shorter
-    and once as the longer of the two. An edit also leaves the first or the last letters as they are, so
-    every choice is entered with either of them, which keeps words of the same letters in other orders apart.
+    Words of equal length meet under even keys, a word and one with a letter more under odd keys, for which
+    every word is entered as the shorter and as the longer of the two. An edit also leaves one half of a word as
+    it is, so every choice of parts is entered with either half, which keeps words of the same letters in other orders apart.
     """
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    hashes = letter_parts(letters, np.repeat(np.arange(len(words)), sizes), len(words))
-    stops = np.cumsum(sizes)
-    near_end = np.arange(shortest // 2)
-    ends = [letters[at] @ (1 << 21 * near_end % 63) for at in ((stops - sizes)[:, None] + near_end, (stops - 1)[:, None] - near_end)]
-    total, keys = hashes.sum(axis=1, dtype=np.uint64), []
-    # an odd number marks the choice of one part, whichever of the two roles the word has
-    choices = [((p, q), 2 * (p * PARTS + q), 0) for p, q in combinations(range(PARTS), 2)]
-    choices += [((p,), 2 * p + 1, longer) for p in range(PARTS) for longer in (0, 1)]
-    for left_out, label, longer in choices:
-        kept = mix(total - hashes[:, list(left_out)].sum(axis=1, dtype=np.uint64)) + (sizes - longer).astype(np.uint64)
-        keys += [mix(mix(kept) + mix((end << 1 | last).view(np.uint64)) + np.uint64(label)) for last, end in enumerate(ends)]
+    row, stops = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+    starts, at = stops - sizes, np.arange(len(letters))
+    parts = letter_parts(letters, row, len(words))
+    # sums of hashed letters and places, from which the hash of any first or last letters follows
+    ahead, behind = (np.cumsum(np.append(np.uint64(0), mix((letters << 32 | place).view(np.uint64))))
+                     for place in (at - starts[row], stops[row] - 1 - at))
+    choices, keys = [*combinations(range(PARTS), 2)], []
+    for odd, longer, kept in ((0, 0, choices), (1, 0, (choices[0], choices[-1])), (1, 1, (choices[0], choices[-1]))):
+        length = sizes - longer
+        halves = (mix(ahead[starts + length // 2] - ahead[starts]), ~mix(behind[stops] - behind[stops - length // 2]))
+        for label, (p, q) in enumerate(kept):
+            chosen = mix(parts[:, p] + parts[:, q] + (length * PARTS**2 + label).astype(np.uint64))
+            keys += [mix(chosen + half) << np.uint64(1) | np.uint64(odd) for half in halves]
     return np.column_stack(keys).view(np.int64)
 
 
-def near_words(words: DataFrame, shortest: int = 7) -> DataFrame:
+def near_words(words: DataFrame) -> DataFrame:
     """Rows (word, near) for all distinct words that differ by one inserted, deleted or replaced letter, both ways.
 
-    ``words`` has a column ``word`` of distinct words with at least ``shortest`` letters (at least 2).
+    ``words`` has a column ``word`` of distinct words with at least two letters.
     """
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = signatures(batch.column(1).to_pylist(), shortest)
+            keys = signatures(batch.column(0).to_pylist())
             offsets = pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                                             names=["id", "keys"])
+                                             names=["word", "keys"])
 
-    keep = Materializer(words.sparkSession, "near-words")
-    words = keep(words.select(F.monotonically_increasing_id().alias("id"), "word"))
     # the planner takes the entries for as small as the words and would broadcast them
-    entered = words.mapInArrow(enter, "id long, keys array<long>").select("id", F.explode("keys").alias("key")).hint("merge")
-    met = entered.alias("a").join(entered.alias("b"), F.expr("a.key = b.key AND a.id < b.id"))
-    met = met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    for side in ("a", "b"):
-        met = met.join(words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
-    links = met.where(F.levenshtein("word_a", "word_b", 1) == 1)
-    both = F.array(*(F.struct(F.col(f"word_{x}").alias("word"), F.col(f"word_{y}").alias("near")) for x, y in ("ab", "ba")))
+    entered = words.select("word").mapInArrow(enter, "word string, keys array<long>").select("word", F.explode("keys").alias("key")).hint("merge")
+    met = entered.alias("a").join(entered.alias("b"), F.expr("""
+        a.key = b.key AND char_length(b.word) - char_length(a.word) = (a.key & 1) AND ((a.key & 1) = 1 OR a.word < b.word)
+        AND levenshtein(a.word, b.word, 1) = 1"""))
+    links = met.select(F.col("a.word").alias("word"), F.col("b.word").alias("near")).distinct()
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
     return links.select(F.explode(both).alias("l")).select("l.word", "l.near")
 
 
-def group_variants(counts: DataFrame, times: int = 10, shortest: int = 7) -> DataFrame:
+def group_variants(counts: DataFrame, times: int = 10) -> DataFrame:
     """Per word: the form it is probably a misspelling of, and the form at the end of the chain.
 
     ``counts`` has distinct words and their counts ``n``. A word's ``form`` is its nearest neighbour of largest n (of
@@ -145,7 +144,7 @@ def group_variants(counts: DataFrame, times: int = 10, shortest: int = 7) -> Dat
     """
     keep = Materializer(counts.sparkSession, "spelling-variants")
     counts = keep(counts.select("word", "n"))
-    near = near_words(counts, shortest).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(counts).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     # the least of (-n, word) is the most frequent neighbour and, of equals, the first
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     found = counts.join(best, "word", "left")
@@ -166,4 +165,4 @@ def group_variants(counts: DataFrame, times: int = 10, shortest: int = 7) -> Dat
 def spelling_variants_job(spark: SparkSession, base: str) -> DataFrame:
     """Groups the spelling variants among words that occur twice in a corpus where every 31st word lost a letter."""
     counts = count_words(spark.read.parquet(f"{base}/documents.parquet"), shortest=7, damage_every=31)
-    return group_variants(counts.where("n >= 2"), times=10, shortest=7)
+    return group_variants(counts.where("n >= 2"), times=10)
