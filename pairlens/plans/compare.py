@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairlens.functions.columns import DEFAULT_STAKE, pct_change, scaled_ratio
+from pairlens.functions.columns import DEFAULT_STAKE, fixed2, pct_change, scaled_ratio
 from pairlens.operators.pairs import PAIR
 from pairlens.operators.profiles import pair_names
 from pairlens.operators.series import closes_on_one_axis, first_closes
@@ -142,6 +142,50 @@ def compare(prices_raw: DataFrame, profile_raw: DataFrame, news_raw: DataFrame,
     }
 
 
+def comparison_pages(closes: DataFrame, profile_raw: DataFrame, news_raw: DataFrame, pairs_df: DataFrame) -> DataFrame:
+    """One row per pair whose sides both have closes, with everything its page shows.
+
+    Names, score, printed yearly grid in order of years, what 100 became, profile card and top five headlines in feed
+    order. Each ticker's part is put together once and then joined to its pairs. A missing profile shows as ``N/A``, a missing feed
+    as an empty list. ``closes`` start at the comparison's start date and are read several times, so store them first.
+    """
+    from pairlens.operators import news, pairs as pr, profiles as pf, reports, series, yearly
+
+    latest = pf.latest_profiles(profile_raw)
+    growth = series.investment_growth(closes).select("ticker", fixed2(F.col("final_value")).alias("growth"))
+    cards = pf.profile_card(growth, latest)
+    cards = cards.select("ticker", F.struct(*[c for c in cards.columns if c != "ticker"]).alias("profile"))
+    digest = news.news_digest(news.top_news(news.current_feeds(news_raw), 5))
+    feeds = digest.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("feed_pos", "headline_md", "link_md"))).alias("news"))
+    sides = (growth.join(cards, "ticker").join(feeds, "ticker", "left")
+             .join(latest.select("ticker", "long_name"), "ticker", "left")
+             .select("ticker", F.coalesce("long_name", "ticker").alias("name"), "growth", "profile",
+                     F.transform(F.coalesce("news", F.array()), lambda a: F.struct(a["headline_md"], a["link_md"])).alias("news")))
+
+    winners = pr.yearly_winner(pr.comparison_grid(yearly.yearly_return(closes), pairs_df))
+    years = F.sort_array(F.collect_list(F.struct("year", "return1_text", "return2_text", "winner")))
+    grids = reports.formatted_grid(winners).groupBy(*PAIR).agg(years.alias("grid"))
+    pages = pairs_df.select(*PAIR)
+    for n in (1, 2):
+        pages = pages.join(pr.side_values(sides, n, {c: f"{c}{n}" for c in ("name", "growth", "profile", "news")}), f"ticker{n}")
+    pages = pages.join(grids, list(PAIR), "left").join(pr.scoreboard(winners), list(PAIR), "left")
+    wins = (F.coalesce(f"wins{n}", F.lit(0).cast("bigint")).alias(f"wins{n}") for n in (1, 2))
+    return pages.select(*PAIR, "name1", "name2", *wins, F.coalesce("grid", F.array()).alias("grid"),
+                        "growth1", "growth2", "profile1", "profile2", "news1", "news2")
+
+
+def write_charts(closes: DataFrame, pairs_df: DataFrame, folder: str) -> None:
+    """Write the chart series of every comparable pair to ``folder``.
+
+    ``yearly_overlay`` has both sides' yearly returns; ``daily_overlay`` has their closes and their rebased prices on one
+    date axis, which are made in one go.
+    """
+    from pairlens.operators import pairs as pr, series, yearly
+
+    pr.yearly_overlay(yearly.yearly_return(closes), pairs_df, closes).write.parquet(f"{folder}/yearly_overlay")
+    series.daily_overlay(pairs_df, closes).write.parquet(f"{folder}/daily_overlay")
+
+
 def request_outputs(clean: DataFrame, history: DataFrame, profile_raw: DataFrame,
                     news_raw: DataFrame) -> dict[str, DataFrame]:
     """Per distinct valid request: its yearly grid, both price overlays, and the

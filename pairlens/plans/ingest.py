@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairlens.functions.columns import trade_date
+from pairlens.functions.payloads import utc_date
 from pairlens.operators.bars import REQUIRED_BAR_COLUMNS, latest_bars
 from pairlens.operators.news import article_sightings, current_feeds, fold_sightings, news_quarantine
-from pairlens.operators.profiles import latest_profiles, profile_quarantine
+from pairlens.operators.profiles import latest_profiles, profile_history, profile_quarantine, valid_profile_rows
 from pairlens.operators.requests import clean_requests
 from pairlens.plans import maintained as mt
+from pairlens.session import Materializer
 from pairlens.sources.tables import require_columns
 from pairlens.streaming.prices import clean_price_table, merge_bars
 
@@ -55,6 +58,59 @@ def merge_price_batches(spark: SparkSession, table: str, batches: Iterable[DataF
     return clean_price_table(spark, table)
 
 
+def merge_log(raw: DataFrame) -> DataFrame:
+    """What each collection run would change if the runs were merged into an empty price table one after the other.
+
+    Runs are merged in the order in which they were completed (their greatest ``fetched_at``, then ``fetch_id``). A bar a run delivers
+    is inserted if the table lacks it, replaces the stored copy if its ``(fetched_at, fetch_id)`` is greater, and is stale otherwise.
+    Returns per run ``fetch_id, completed_at, bars, inserted, replaced, stale`` and ``table_bars``, the bars in the table after it.
+
+    Nothing is merged to find this out. The stored copy of a bar before a run is the greatest of the earlier runs', so one
+    pass over the deliveries of each bar tells what happened to all of them.
+    """
+    require_columns(raw, REQUIRED_BAR_COLUMNS, "price history")
+    copies = raw.groupBy("fetch_id", "ticker", trade_date().alias("trade_date")).agg(F.max("fetched_at").alias("fetched_at"))
+    runs = raw.groupBy("fetch_id").agg(F.max("fetched_at").alias("completed_at"))
+    earlier = (Window.partitionBy("ticker", "trade_date").orderBy("completed_at", "fetch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    copy = F.struct("fetched_at", "fetch_id")
+    judged = copies.join(runs, "fetch_id").select("fetch_id", "completed_at", copy.alias("copy"), F.max(copy).over(earlier).alias("stored"))
+    log = judged.groupBy("fetch_id", "completed_at").agg(
+        F.count("*").alias("bars"), F.count_if(F.col("stored").isNull()).alias("inserted"),
+        F.count_if(F.col("copy") > F.col("stored")).alias("replaced"), F.count_if(F.col("copy") < F.col("stored")).alias("stale"))
+    # the table's size is summed up within each day and over the days before it, so no task orders all runs
+    log = log.withColumn("day", utc_date("completed_at"))
+    days = log.groupBy("day").agg(F.sum("inserted").alias("n"))
+    before = days.select("day", (F.sum("n").over(Window.orderBy("day")) - F.col("n")).alias("before"))
+    within = Window.partitionBy("day").orderBy("completed_at", "fetch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return log.join(before, "day").select("fetch_id", "completed_at", "bars", "inserted", "replaced", "stale",
+                                          (F.col("before") + F.sum("inserted").over(within)).alias("table_bars"))
+
+
+def update_profile_history(spark: SparkSession, folder: str, snapshots: DataFrame, buckets: int = 16) -> DataFrame:
+    """Bring the stored validity intervals of profiles up to date with new snapshots, and return them.
+
+    ``folder`` holds the snapshots seen so far and the intervals that follow from them, both by ticker. New snapshots are
+    added, and the intervals of the tickers they name are worked out again: the open interval is closed, and a
+    snapshot that arrives late splits or joins older ones. Snapshots may come in any order and more than once.
+    Use the same number of ``buckets`` for all updates of a folder, more for more tickers.
+    """
+    seen, history = f"{folder}/snapshots", f"{folder}/intervals"
+    new = (valid_profile_rows(snapshots).select("ticker", "fetched_at", "payload")
+           .withColumn(mt.PART, mt.bucket_part("ticker", buckets=buckets)))
+    new = Materializer(spark, "profile-snapshots")(new)
+    mt.merge_greatest(spark, seen, new, ["ticker", "fetched_at"], ["payload"])
+    named = new.select("ticker", mt.PART).distinct()
+    parts = [r[0] for r in named.select(mt.PART).distinct().collect()]
+    if parts:
+        known = mt.read_table(spark, seen, parts).join(named.select("ticker"), "ticker", "left_semi")
+        changed = profile_history(known).withColumn(mt.PART, mt.bucket_part("ticker", buckets=buckets))
+        mt.replace_keys(spark, history, changed, ["ticker"])
+    elif not mt.table_exists(spark, history):
+        return profile_history(snapshots)
+    return mt.read_table(spark, history)
+
+
 def ingest_profiles(raw: DataFrame, profiles_path: str, quarantine_path: str) -> dict:
     """Write the latest valid profile per ticker and the quarantined rows."""
     require_columns(raw, ("ticker", "fetched_at", "payload"), "profile payloads")

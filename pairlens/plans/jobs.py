@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pairlens.functions.columns import DEFAULT_START_DATE
 from pairlens.operators import (
     bars,
+    dollars,
     leagues,
     models,
     news,
@@ -22,13 +23,14 @@ from pairlens.operators import (
     quality,
     reports,
     requests as rq,
+    returns,
     series,
     yearly as yr,
 )
 from pairlens.plans import compare, ingest
 from pairlens.session import Materializer, scratch_folder
 from pairlens.streaming import payloads as stream_payloads, prices as stream_prices, requests as stream_requests
-from pairlens.sources.tables import read_table
+from pairlens.sources.tables import price_scan, read_table, write_prices
 
 
 def _prices(spark: SparkSession, base: str) -> DataFrame:
@@ -216,6 +218,23 @@ def ingest_price_history_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).select(*bars.CLEAN_BAR_COLUMNS)
 
 
+def price_scan_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the clean daily prices as Parquet, CSV and JSON and loads them back from each."""
+    folder = scratch_folder(spark, "price-scan")
+    write_prices(bars.winning_closes(_prices(spark, base)), f"{folder}/parquet")
+    stored = price_scan(spark, f"{folder}/parquet")
+    loaded = stored.select(F.lit("parquet").alias("format"), "*")
+    for fmt in ("csv", "json"):
+        write_prices(stored, f"{folder}/{fmt}", fmt)
+        loaded = loaded.unionByName(price_scan(spark, f"{folder}/{fmt}", fmt).select(F.lit(fmt).alias("format"), "*"))
+    return loaded
+
+
+def total_return_prices_job(spark: SparkSession, base: str) -> DataFrame:
+    """The dividend-adjusted price series of every ticker."""
+    return returns.total_return_prices(Materializer(spark, "bars")(bars.latest_bars(_prices(spark, base))))
+
+
 def corporate_actions_job(spark: SparkSession, base: str) -> DataFrame:
     """Every split and dividend of the winning bars."""
     return quality.corporate_actions(bars.latest_bars(_prices(spark, base)))
@@ -250,9 +269,19 @@ def ingest_profiles_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/profiles")
 
 
+# The profile history is brought up to date in two steps, the snapshots since this day first.
+HISTORY_SPLIT = "2020-01-01"
+
+
 def profile_history_job(spark: SparkSession, base: str) -> DataFrame:
-    """Validity intervals of each ticker's name, sector and industry."""
-    return pf.profile_history(_profile_rows(spark, base))
+    """Validity intervals of each ticker's name, sector and industry, stored and then updated in place.
+
+    The older snapshots arrive last, as after an outage, and change intervals that are already stored.
+    """
+    folder, rows = scratch_folder(spark, "profile-history"), _profile_rows(spark, base)
+    newer = F.col("fetched_at") >= F.lit(HISTORY_SPLIT).cast("timestamp")
+    ingest.update_profile_history(spark, folder, rows.where(newer))
+    return ingest.update_profile_history(spark, folder, rows.where(~newer))
 
 
 def pair_names_job(spark: SparkSession, base: str) -> DataFrame:
@@ -292,6 +321,12 @@ def news_article_archive_job(spark: SparkSession, base: str) -> DataFrame:
     return ingest.append_article_sightings(_news_rows(spark, base), scratch_folder(spark, "news-archive") + "/sightings")
 
 
+def news_price_reaction_job(spark: SparkSession, base: str) -> DataFrame:
+    """How each ticker's price moved across the publication of the articles in its feed."""
+    closes = Materializer(spark, "dated-closes")(news.dated_closes(_prices(spark, base)))
+    return news.news_price_reaction(news.news_article_archive(_news_rows(spark, base)), closes)
+
+
 def payload_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     """Every profile or news row whose payload cannot be used, with the reason."""
     return (pf.profile_quarantine(_profile_rows(spark, base))
@@ -303,6 +338,27 @@ def approx_articles_per_ticker_job(spark: SparkSession, base: str) -> DataFrame:
     return news.approx_articles_per_ticker(_news_rows(spark, base))
 
 
+# --- whole comparisons ---------------------------------------------------------
+
+def compare_job(spark: SparkSession, base: str) -> DataFrame:
+    """The finished page of every comparable requested pair; also writes the series of its charts."""
+    keep = Materializer(spark, "comparison")
+    closes, pairs = keep(_closes(spark, base)), keep(_pairs(spark, base))
+    compare.write_charts(closes, pairs, f"{keep.folder}/charts")
+    return compare.comparison_pages(closes, _profile_rows(spark, base), _news_rows(spark, base), pairs)
+
+
+def dollar_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requested pairs compared in dollars."""
+    closes = dollars.dollar_closes(_closes(spark, base), read_table(spark, base, "listings"), read_table(spark, base, "fx_rates"))
+    return dollars.dollar_comparison(_pairs(spark, base), Materializer(spark, "dollar-closes")(closes))
+
+
+def pair_return_correlation_job(spark: SparkSession, base: str) -> DataFrame:
+    """How closely the daily returns of each requested pair move together."""
+    return returns.pair_return_correlation(_pairs(spark, base), Materializer(spark, "closes")(_closes(spark, base)))
+
+
 # --- requests ----------------------------------------------------------------
 
 def clean_comparison_requests_job(spark: SparkSession, base: str) -> DataFrame:
@@ -428,6 +484,12 @@ def merge_price_batches_job(spark: SparkSession, base: str) -> DataFrame:
     return ingest.merge_price_batches(spark, table, [newer, older, newer])
 
 
+def merge_price_batches_by_fetch_job(spark: SparkSession, base: str) -> DataFrame:
+    """What each collection run changes when the runs are merged one after the other; also writes the resulting price table."""
+    ingest.ingest_price_history(_prices(spark, base), scratch_folder(spark, "merged-runs") + "/prices")
+    return ingest.merge_log(_prices(spark, base))
+
+
 def stream_price_history_job(spark: SparkSession, base: str) -> DataFrame:
     """The clean price table kept current from the raw bar stream."""
     return stream_prices.stream_price_history(spark, base, scratch_folder(spark, "stream_price_history"))

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("price_history", "profile_payloads", "news_payloads", "comparison_requests")
+TABLES = ("price_history", "profile_payloads", "news_payloads", "comparison_requests", "listings", "fx_rates")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from pairlens.operators import (
     profiles_sql,
     quality_sql,
     requests_sql,
+    returns_sql,
     series_sql,
     yearly_sql,
 )
@@ -71,6 +72,12 @@ CASES = {
     "comparison_summary": (jobs.comparison_summary_job, leagues_sql.COMPARISON_SUMMARY_SQL),
     "answer_comparison_requests": (jobs.answer_comparison_requests_job,
                                    compare_sql.ANSWER_COMPARISON_REQUESTS_SQL),
+    "price_scan": (jobs.price_scan_job, returns_sql.PRICE_SCAN_SQL),
+    "dollar_comparison": (jobs.dollar_comparison_job, returns_sql.DOLLAR_COMPARISON_SQL),
+    "news_price_reaction": (jobs.news_price_reaction_job, returns_sql.NEWS_PRICE_REACTION_SQL),
+    "total_return_prices": (jobs.total_return_prices_job, returns_sql.TOTAL_RETURN_PRICES_SQL),
+    "merge_price_batches_by_fetch": (jobs.merge_price_batches_by_fetch_job, returns_sql.MERGE_LOG_SQL),
+    "pair_return_correlation": (jobs.pair_return_correlation_job, returns_sql.PAIR_RETURN_CORRELATION_SQL),
 }
 
 
@@ -84,7 +91,8 @@ ODD_CASES = ["scoreboard", "pair_status", "yearly_overlay", "close_series", "bes
              "normalized_overlay", "ingest_price_history", "price_quality_report", "price_revisions",
              "clean_comparison_requests", "ticker_demand", "ingest_profiles", "profile_card",
              "ingest_news_feeds", "news_article_archive", "payload_quarantine", "profile_history",
-             "answer_comparison_requests", "missing_trading_days"]
+             "answer_comparison_requests", "missing_trading_days", "price_scan", "dollar_comparison",
+             "news_price_reaction", "total_return_prices", "merge_price_batches_by_fetch", "pair_return_correlation"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -3,9 +3,13 @@ whatever the micro-batch split, and survive a restart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import shutil
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,7 +42,6 @@ STREAMS = {
     "profiles": (payloads.stream_profile_latest, jobs.ingest_profiles_job),
     "articles": (payloads.stream_news_articles, None),
     "pair demand": (requests.stream_pair_demand, jobs.pair_demand_job),
-    "hours": (requests.stream_request_counts, None),
     "scoreboard": (prices.stream_scoreboard, jobs.scoreboard_job),
 }
 
@@ -88,17 +91,57 @@ def test_stream_news_articles_first_seen(spark, split_dir, tiny_dir, scratch_dir
     assert joined.count() == archive.count()
 
 
-def test_stream_request_counts_equal_exact_counts(spark, split_dir, tiny_dir, scratch_dir):
-    got = requests.stream_request_counts(spark, split_dir, scratch_dir, max_files_per_trigger=1)
-    reqs = spark.read.parquet(os.path.join(tiny_dir, "comparison_requests.parquet"))
-    reqs.createOrReplaceTempView("reqs_for_counts")
-    exact = spark.sql("""
-        SELECT date_trunc('hour', requested_at) AS window_start,
-               date_trunc('hour', requested_at) + INTERVAL 1 HOUR AS window_end,
-               count(DISTINCT request_id) AS requests, count(DISTINCT session_id) AS sessions
-        FROM reqs_for_counts GROUP BY 1, 2""")
-    # rows may only be missing when they were later than the allowed lateness
-    missing = exact.join(got, "window_start", "left_anti")
-    assert missing.count() <= exact.count() * 0.01
-    both = exact.join(got, ["window_start", "window_end", "requests", "sessions"])
-    assert both.count() + missing.count() >= exact.count() - 1
+def _log_file(folder: str, number: int, rows: list) -> None:
+    """One file of a made-up request log: (request_id, hours since the start, session)."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    columns = {"request_id": [r[0] for r in rows], "requested_at": [start + dt.timedelta(hours=r[1]) for r in rows],
+               "session_id": [r[2] for r in rows]}
+    schema = pa.schema([("request_id", pa.int64()), ("requested_at", pa.timestamp("us", "UTC")), ("session_id", pa.string())])
+    pq.write_table(pa.table(columns, schema), f"{folder}/part-{number:03d}.parquet")
+
+
+def test_request_hours_are_final_once_closed(spark, scratch_dir, monkeypatch):
+    rng, log = random.Random(7), f"{scratch_dir}/comparison_requests.parquet"
+    os.makedirs(log)
+    rows = [(k, k / 9, f"s{rng.randrange(30)}") for k in range(9 * 24 * 40)]
+    # some rows reach the log up to six days late, some twice
+    arrival = sorted(rows, key=lambda r: r[1] + (rng.random() * 144 if rng.random() < 0.2 else 0))
+    arrival += rng.sample(arrival[-500:], 50)
+    step = len(arrival) // 4 + 1
+    files = [arrival[k : k + step] for k in range(0, len(arrival), step)]
+    for k in (0, 1, 2):
+        _log_file(log, k, files[k])
+
+    def exact():
+        counted = {}
+        for r in {r for k in range(len(os.listdir(log))) for r in files[k]}:
+            counted.setdefault(int(r[1]), []).append(r[2])
+        return {h: (len(s), len(set(s))) for h, s in counted.items()}
+
+    def found(df):
+        return {int(r.start) // 3600: (r.requests, r.sessions) for r in df.selectExpr(
+            "unix_seconds(window_start) - unix_seconds(TIMESTAMP'2024-03-01 00:00:00+00:00') AS start", "requests", "sessions").collect()}
+
+    append, calls = requests._append_hours, []
+
+    def fail_second(*args):
+        append(*args)
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made-up failure after the write")
+
+    monkeypatch.setattr(requests, "_append_hours", fail_second)
+    with pytest.raises(Exception, match="made-up failure"):
+        requests.stream_request_counts(spark, scratch_dir, f"{scratch_dir}/out", max_files_per_trigger=1)
+    assert found(requests.stream_request_counts(spark, scratch_dir, f"{scratch_dir}/out", max_files_per_trigger=1)) == exact()
+    stored = {p.relative_to(scratch_dir): p.read_bytes() for p in Path(scratch_dir, "out", "final_hours").rglob("*.parquet")}
+    closed = spark.read.parquet(f"{scratch_dir}/out/final_hours")
+    assert 20 * 24 < closed.count() == closed.select("window_end").distinct().count() < 30 * 24
+
+    # another file, in which one row is too late for its hour
+    files[3].append((10**6, 2.5, "late"))
+    _log_file(log, 3, files[3])
+    after = found(requests.stream_request_counts(spark, scratch_dir, f"{scratch_dir}/out", max_files_per_trigger=1))
+    files[3].pop()
+    assert after == exact()
+    assert all(Path(scratch_dir, p).read_bytes() == content for p, content in stored.items())

@@ -21,12 +21,12 @@ def test_ingest_price_history_writes_and_reports(spark, tiny_dir, scratch_dir):
     report = ingest.ingest_price_history(raw, out)
     stored = spark.read.parquet(out).drop("part")
     assert_same_frames(stored, bars.latest_bars(raw))
-    bars = stored.count()
-    assert report["raw_rows"] == raw.count() and report["bars"] == bars
+    rows = stored.count()
+    assert report["raw_rows"] == raw.count() and report["bars"] == rows
     assert report["null_close"] == stored.where(F.col("close").isNull()).count()
     # writing again replaces the previous output instead of adding to it
     ingest.ingest_price_history(raw, out)
-    assert spark.read.parquet(out).count() == bars
+    assert spark.read.parquet(out).count() == rows
 
 
 def test_ingest_profiles_and_feeds_write_quarantine(spark, small_dir, scratch_dir):
