@@ -74,6 +74,10 @@ def _encode(spec: str, texts: pa.Array):
     return [_encoder(spec).encode(texts)]
 
 
+def _forget(spec: str) -> None:
+    _encoder(spec).forget()
+
+
 def _decode(spec: str, ids: pa.Array):
     decode = _encoder(spec).decode
     return [[decode(x) for x in ids.to_pylist()]]
@@ -85,7 +89,7 @@ def encode_texts(df: DataFrame, spec: str, text: str = "text", ids: str = "ids")
     Null and empty texts get empty ids. Strings of special tokens inside a text get
     their special id, as in the tokenizer itself. ``spec`` is a tokenizer's JSON text.
     """
-    return add_text_columns(df, text, partial(_encode, spec), [T.StructField(ids, T.BinaryType())])
+    return add_text_columns(df, text, partial(_encode, spec), [T.StructField(ids, T.BinaryType())], finish=partial(_forget, spec))
 
 
 def decode_ids(df: DataFrame, spec: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlens.llm.text import mix, slices, utf8
+from pairlens.llm.text import mix, shingles, slices, utf8, words
 
-#: Bytes of a q-gram, edits allowed per byte of an item, and the shortest item searched for.
+#: Bytes of a q-gram, edits allowed per byte of an item, and the shortest item that may have edits.
 Q, EDITS, SHORTEST = 12, 0.05, 40
 #: Bytes of benchmark text searched for at once.
 BLOCK_BYTES = 4 << 20
@@ -105,9 +105,43 @@ def _candidates(items: Items, table: np.ndarray, edits: np.ndarray, least: np.nd
     return found[starts[counts >= least[found[starts, 1]]]].tolist()
 
 
+def _word_runs(items: Items) -> dict[int, dict[int, list[int]]]:
+    """Items too short for a q-gram: by number of words, the hash of their words and which items these are."""
+    runs: dict[int, dict[int, list[int]]] = {}
+    for item, text in enumerate(items.texts):
+        found = words(text, np.array([0, len(text)]))
+        if len(text) < Q and len(found.key):
+            key = int(shingles(found, 1, len(found.key))[0][0])
+            runs.setdefault(len(found.key), {}).setdefault(key, []).append(item)
+    return runs
+
+
+def _whole_words(runs: dict, data: np.ndarray, begins: np.ndarray):
+    """Rows, items, first and last bytes where the words of a very short item stand in a text."""
+    found = words(data, begins) if runs else None
+    for size, keys in runs.items():
+        hashes, firsts = shingles(found, len(begins) - 1, size)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(found.row, minlength=len(begins) - 1))])
+        for at in np.flatnonzero(np.isin(hashes, np.array(list(keys), dtype=np.uint64))):
+            row = int(np.searchsorted(firsts, at, side="right")) - 1
+            word = int(starts[row] + at - firsts[row])
+            # a text with fewer words has them all as its one run
+            if word + size <= starts[row + 1]:
+                start, last = int(found.start[word]), int(found.start[word + size - 1])
+                white = np.flatnonzero(data[last : begins[row + 1]][:Q] == 32)
+                stop = last + int(white[0]) if len(white) else int(begins[row + 1])
+                yield from ((row, item, start, stop) for item in keys[int(hashes[at])])
+
+
+def _apart(data: np.ndarray, start: int, stop: int, low: int, high: int) -> bool:
+    """Whether no letter or digit touches a passage from outside within its text."""
+    return not ((start > low and chr(data[start - 1]).isalnum()) or (stop < high and chr(data[stop]).isalnum()))
+
+
 def _search(items: Items, batches):
     sizes = np.array([len(t) for t in items.texts])
-    edits = np.minimum((sizes * EDITS).astype(np.int64), (sizes - Q) // Q)
+    edits = np.where(sizes < SHORTEST, 0, np.minimum((sizes * EDITS).astype(np.int64), (sizes - Q) // Q))
+    runs = _word_runs(items)
     least = sizes - Q + 1 - edits * Q
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[(items.keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
@@ -122,7 +156,10 @@ def _search(items: Items, batches):
             if count <= edits[item] and count < best.get((row, item), (len(text),))[0]:
                 _, back = align(text[::-1], region[:stop][::-1], 0 if count == 0 else 2 * count)
                 begin = first - int(begins[row])
-                best[row, item] = (count, begin + stop - back, begin + stop)
+                if sizes[item] >= SHORTEST or _apart(data, first + stop - back, first + stop, int(begins[row]), int(begins[row + 1])):
+                    best[row, item] = (count, begin + stop - back, begin + stop)
+        for row, item, start, stop in _whole_words(runs, data, begins):
+            best.setdefault((row, item), (0, start - int(begins[row]), stop - int(begins[row])))
         out = [(doc_ids[r], items.ids[i], a, b, n) for (r, i), (n, a, b) in best.items()]
         kinds = [pa.int64()] * 4 + [pa.int32()]
         yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(kinds)],
@@ -133,11 +170,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: bytes from start to stop, and edits.
 
     Documents are (doc_id, text), items (item_id, text). Letter case of A-Z and the kind of white space don't
-    matter. Up to EDITS bytes in each may differ. Null texts, and items of under SHORTEST bytes, which
-    ordinary prose may hold, match nothing. The items are searched for in blocks of bounded size.
+    matter. The share EDITS of an item's bytes may differ. Items of under SHORTEST bytes must stand in a text without edits and
+    not as part of a word, those of under Q bytes as whole words between white space. Null, empty and blank texts and items match nothing.
+    A row that occurs twice gives its matches twice. The items are searched for in blocks of bounded size.
     """
     spark = docs.sparkSession
-    wanted = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= SHORTEST).distinct()
+    wanted = benchmark.select(F.col("item_id").cast("long"), "text").where(F.trim("text") != "").distinct()
     size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, found = math.ceil(size / BLOCK_BYTES), spark.createDataFrame([], MATCHES)
     for k in range(blocks):

@@ -43,6 +43,11 @@ class FragmentEncoder:
         self.seen: dict[bytes, bytes] = {}
         self.held = 0
 
+    def forget(self) -> None:
+        """Frees what is remembered; Python workers live on after a task and share their executor's memory."""
+        self.seen, self.held = {}, 0
+        pa.default_memory_pool().release_unused()
+
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in a run of at least three bytes where a new fragment begins."""
         raise NotImplementedError

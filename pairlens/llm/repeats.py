@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlens.llm.text import mix, slices, utf8
+from pairlens.session import Materializer
 
 #: Bytes of an anchor.
 GRAM = 16
@@ -213,11 +214,28 @@ def find_repeats(docs: DataFrame, length: int = 100, columns: Sequence[str] = ("
     """The given columns of each document, and last the spans of repeated bytes, which may overlap.
 
     Places are bytes of the UTF-8 text; strings do not reach across documents. The first
-    place of a string is in the smallest doc_id, which must be unique; rows without a doc_id or text have no spans.
+    place of a string is in the smallest doc_id; of rows that share one, in the first by text, so the first of equal rows
+    keeps its text. Rows without a doc_id or text have no spans.
     """
+    known = docs.where("doc_id IS NOT NULL")
+    # the caller's columns travel in one, where their names clash with nothing
+    row = F.struct(*(c for c in columns if c != "text")).alias("row")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        keyed = known.select(F.col("doc_id").cast("long"), "text", row)
+    else:
+        # numbers in the order of doc_id and text, stored because they would change if they were given again
+        numbered = known.orderBy("doc_id", "text").select(F.monotonically_increasing_id().alias("doc_id"), "text", row)
+        keyed = Materializer(docs.sparkSession, "numbered-rows")(numbered)
+    found = _find_repeats(keyed, length)
+    found = found.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns), "repeated_spans")
+    return found.unionByName(docs.where("doc_id IS NULL").select(*columns), allowMissingColumns=True)
+
+
+def _find_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """Adds ``repeated_spans`` to rows of (doc_id, text, row) with a doc_id each of their own."""
     # the same rows and columns are read three times after this one shuffle
-    spread = docs.select(*columns).where("doc_id IS NOT NULL").repartition("doc_id")
-    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    spread = docs.repartition("doc_id")
+    known = docs.select("doc_id", "text").where("text IS NOT NULL")
     long = known.where(F.octet_length("text") >= length)
     # whole copies need no sorting
     digests = long.select("doc_id", F.octet_length("text").cast("long").alias("stop"), F.md5(F.col("text").cast("binary")).alias("digest"))
@@ -232,8 +250,7 @@ def find_repeats(docs: DataFrame, length: int = 100, columns: Sequence[str] = ("
     ordered = stretches.repartition("anchor").sortWithinPartitions("anchor")
     spans = ordered.mapInArrow(partial(_sort_stretches, length), SPANS).unionByName(copies)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("repeated_spans"))
-    found = spread.join(spans, "doc_id", "left").select(*columns, "repeated_spans")
-    return found.unionByName(docs.where("doc_id IS NULL").select(*columns), allowMissingColumns=True)
+    return spread.join(spans, "doc_id", "left")
 
 
 def merged(spans: list[dict] | None) -> list[list[int]]:

@@ -105,10 +105,10 @@ def shingles(found: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def add_text_columns(df: DataFrame, text: str, compute: Callable, fields: list[T.StructField],
-                     most: int = SLICE_BYTES) -> DataFrame:
+                     most: int = SLICE_BYTES, finish: Callable[[], None] | None = None) -> DataFrame:
     """``df`` with the columns that ``compute`` returns for a slice of its text column.
 
-    ``compute`` takes an Arrow array of texts and returns one sequence for each field.
+    ``compute`` takes an Arrow array of texts and returns one sequence for each field. ``finish`` is called when a task ends.
     A new column replaces one of the same name.
     """
     names = [f.name for f in fields]
@@ -123,6 +123,8 @@ def add_text_columns(df: DataFrame, text: str, compute: Callable, fields: list[T
             types = types or [_arrow_type(f.dataType) for f in fields]
             made = [pa.array(x, type=kind) for x, kind in zip(compute(part.column(where)), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*(part.column(i) for i in positions), *made], names=schema.names)
+        if finish:
+            finish()
 
     return df.mapInArrow(run, schema)
 

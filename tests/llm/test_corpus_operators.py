@@ -133,8 +133,8 @@ def test_edited_benchmark_passages_are_found(spark):
     texts = [*ODD, prose(rng, 50) + items[0].upper() + prose(rng, 9), prose(rng, 9) + edited, items[2][:60], prose(rng, 200)]
     benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, ""), (9, "word")], "item_id long, text string")
     rows = decontamination.find_benchmark_passages(documents(spark, texts), benchmark).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.item_id, r.edits) for r in rows] == [(8, 0, 0), (9, 1, 3)]
-    assert texts[8][rows[0].start : rows[0].stop] == items[0].upper()
+    assert [(r.doc_id, r.item_id, r.edits) for r in rows] == [(7, 9, 0), (8, 0, 0), (9, 1, 3)]
+    assert texts[8][rows[1].start : rows[1].stop] == items[0].upper()
 
 
 def test_contaminated_rows_without_a_number_go(spark, scratch_dir):
