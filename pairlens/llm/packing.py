@@ -15,7 +15,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlens.llm.byte_bpe import ByteEncoder
@@ -61,28 +61,22 @@ def write_sequences(docs: DataFrame, folder: str, spec: str, end_id: int, longes
     document, so null and empty texts give one sequence of one token. ``spec`` is a tokenizer's JSON text.
     Rows without a doc_id, or with one that others have too, are cut like all others.
     """
-    if longest & (longest - 1) or longest < 1:
-        raise ValueError("the longest length must be a power of two")
+    if longest & (longest - 1) or not 1 <= longest < 1 << 31:
+        raise ValueError("the longest length must be a power of two below 2 ** 31")
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_cut, spec, end_id, longest), PIECES)
     cut.write.partitionBy("length").parquet(folder)
 
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequences that ``write_sequences`` wrote, numbered by length and, within a length, without gaps.
+    """The sequences that ``write_sequences`` wrote, numbered so that those of one length follow each other.
 
     Returns ``sequence_id, length, doc_id, start`` (the document's tokens before the sequence), ``doc_tokens``
-    and ``ids``, packed as little-endian unsigned 32-bit integers.
+    and ``ids``, packed as little-endian unsigned 32-bit integers. A number is made of the length's exponent, the task that
+    wrote the sequence and its place there, so it needs no count of the others.
     """
-    stored = spark.read.schema(PIECES).parquet(folder)
-    counts = stored.groupBy("length", "task").agg(F.count("*").alias("n"))
-    shorter = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, -1)
-    lengths = counts.groupBy("length").agg(F.sum("n").alias("n")).select(
-        "length", F.coalesce(F.sum("n").over(shorter), F.lit(0)).alias("shorter"))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")).join(lengths, "length")
-    return stored.join(firsts, ["length", "task"]).select(
-        (F.col("shorter") + F.col("earlier") + F.col("place")).alias("sequence_id"),
-        "length", "doc_id", "start", "doc_tokens", "ids")
+    number = "CAST(log2(length) AS LONG) << 58 | CAST(task AS LONG) << 34 | place"
+    return spark.read.schema(PIECES).parquet(folder).select(
+        F.expr(number).alias("sequence_id"), "length", "doc_id", "start", "doc_tokens", "ids")
 
 
 def packing_job(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_sequences_hold_every_token_once(spark):
     folder = scratch_folder(spark, "packing-test") + "/out"
     packing.write_sequences(docs, folder, spec, end_id=1, longest=64)
     found = packing.read_sequences(spark, folder).orderBy("sequence_id").collect()
-    assert [r.sequence_id for r in found] == list(range(len(found)))
+    assert len({r.sequence_id for r in found}) == len(found)
     assert [r.length for r in found] == sorted(r.length for r in found)
     for doc, text, _ in rows:
         want = [*plain_tokenizer(spec).encode(text or "", add_special_tokens=False).ids, 1]
