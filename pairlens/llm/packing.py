@@ -74,7 +74,7 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     and ``ids``, packed as little-endian unsigned 32-bit integers. A number is made of the length's exponent, the task that
     wrote the sequence and its place there, so it needs no count of the others.
     """
-    number = "CAST(log2(length) AS LONG) << 58 | CAST(task AS LONG) << 34 | place"
+    number = "CAST(bit_count(length - 1) AS LONG) << 58 | CAST(task AS LONG) << 34 | place"
     return spark.read.schema(PIECES).parquet(folder).select(
         F.expr(number).alias("sequence_id"), "length", "doc_id", "start", "doc_tokens", "ids")
 
