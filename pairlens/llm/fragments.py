@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from array import array
 
@@ -47,6 +48,9 @@ class FragmentEncoder:
         """Frees what is remembered; Python workers live on after a task and share their executor's memory."""
         self.seen, self.held = {}, 0
         pa.default_memory_pool().release_unused()
+        # glibc keeps freed memory until it is asked for it; other C libraries lack the call
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in a run of at least three bytes where a new fragment begins."""
