@@ -81,7 +81,7 @@ def test_conversations_can_be_read_back(spark):
 def test_similarity_join_finds_all_components(spark, size, threshold):
     rng = random.Random(size)
     texts = [*ODD]
-    for words in (6, 12, 15, 18, 22, 60, 150):
+    for words in (6, 12, 15, 18, 22, 60, 150, 700):
         base = prose(rng, words).split()
         for _ in range(14):
             copy = base[:]
