@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pairlens.functions.columns import usable
 from pairlens.operators.asof import latest_at_or_before
+from pairlens.operators.axis import side_by_side
 from pairlens.operators.pairs import PAIR, comparable_pairs
 
 # Trading days of a ticker that are searched together for the next usable bar.
@@ -56,25 +57,20 @@ def daily_returns(closes: DataFrame) -> DataFrame:
             .where("previous IS NOT NULL"))
 
 
-def _returns_by_year(returns: DataFrame, side: int) -> DataFrame:
-    """Each ticker's year as an array with a place for every day: the return and the date it starts from."""
-    found = F.map_from_entries(F.collect_list(F.struct(F.dayofyear("trade_date"), F.struct("previous", "ret"))))
-    days = F.transform(F.sequence(F.lit(1), F.lit(366)), lambda day: F.try_element_at("found", day))
-    return (returns.groupBy(F.col("ticker").alias(f"ticker{side}"), F.year("trade_date").alias("year")).agg(found.alias("found"))
-            .select(f"ticker{side}", "year", days.alias(f"days{side}")))
-
-
 def pair_return_correlation(pairs: DataFrame, closes: DataFrame) -> DataFrame:
     """Pearson correlation of both sides' daily returns, over the days on which both span the same dates.
 
-    Null with fewer than two such days, or if the returns of a side are all equal. Pairs meet their sides as one array per year, and the
-    days are folded into sums around their means before anything else is shuffled; such sums can be merged and stay exact for
-    small returns.
+    Null with fewer than two such days, or if the returns of a side are all equal. The days of a pair are folded into sums
+    around their means where they are laid out; such sums can be merged and stay exact for small returns.
     """
-    returns = daily_returns(closes)
-    met = pairs.select(*PAIR).join(_returns_by_year(returns, 1), "ticker1").join(_returns_by_year(returns, 2), ["ticker2", "year"])
-    days = met.select(*PAIR, F.explode(F.arrays_zip("days1", "days2")).alias("d")).where("d.days1.previous = d.days2.previous")
-    x, y = F.col("d.days1.ret"), F.col("d.days2.ret")
+    returns = daily_returns(closes).select("ticker", "trade_date", "ret", F.unix_date("previous").cast("double").alias("previous"))
+    years = returns.groupBy("ticker").agg(F.collect_set(F.year("trade_date")).alias("years"))
+    met = pairs.select(*PAIR)
+    for n in (1, 2):
+        met = met.join(years.select(F.col("ticker").alias(f"ticker{n}"), F.col("years").alias(f"years{n}")), f"ticker{n}")
+    met = met.select(*PAIR, F.array_intersect("years1", "years2").alias("years"))
+    days = side_by_side(met, returns, ["ret", "previous"]).where("previous1 = previous2")
+    x, y = F.col("ret1"), F.col("ret2")
     sums = days.groupBy(*PAIR).agg(
         F.count("*").alias("days"), F.covar_pop(x, y).alias("both"), F.var_pop(x).alias("one"), F.var_pop(y).alias("two"),
         ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"))
