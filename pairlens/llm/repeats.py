@@ -26,7 +26,7 @@ from pairlens.session import Materializer
 #: Bytes of an anchor.
 GRAM = 16
 #: Bytes by which suffixes are sorted before tries take over, and bytes compared at once.
-SHALLOW, SYMBOL = 32, 8
+SHALLOW, SYMBOL = 48, 48
 
 #: A stretch's place is its start times PACK plus its number of strings.
 PACK = 1 << 16
@@ -156,7 +156,7 @@ def repeated_spans(length: int, stretches: list[tuple[int, int, bytes]]) -> Iter
         return
     # one stretch alone holds no string twice: its strings have their anchor at different places
     places = [(text, k) for text in first for k in range(len(text) - length + 1)]
-    heads = [text[k : k + SHALLOW] for text, k in places]
+    heads = [text[k : k + min(SHALLOW, length)] for text, k in places]
     often = Counter(heads)
     if len(often) == len(heads):
         return

@@ -119,6 +119,14 @@ def test_repeats_are_cut_but_for_their_first_place(spark):
     assert repeats.cut_repeats(documents(spark, texts)).where("doc_id = 10").isEmpty()
 
 
+def test_short_strings_are_found_in_other_surroundings(spark):
+    rng = random.Random(7)
+    shared = ["".join(rng.choices("abcdefgh", k=24)) for _ in range(12)]
+    texts = [*("A" * 12 + s + "B" * 12 for s in shared), *("C" * 12 + s + "D" * 12 for s in shared)]
+    rows = repeats.find_repeats(documents(spark, texts), 24).orderBy("doc_id").collect()
+    assert [repeats.merged(r.repeated_spans) for r in rows] == [[]] * 12 + [[[12, 36]]] * 12
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(2)
     texts = [bytes(rng.choices(b"ab", k=60)) for _ in range(40)] + [b"a" * 50 + bytes(rng.choices(b"ab", k=10)) for _ in range(60)]
