@@ -141,6 +141,11 @@ class Aligner:
         good = [not (y == self.b.misspelt).any() for y in b]
         return ([x if g else none for x, g in zip(a, good, strict=True)], [y if g else none for y, g in zip(b, good, strict=True)])
 
+    def forget(self) -> None:
+        """Frees the fragments that both encoders remember."""
+        self.a.forget()
+        self.b.forget()
+
     def written(self, a: np.ndarray, b: np.ndarray, stop_a: np.ndarray, stop_b: np.ndarray) -> tuple[bytes, np.ndarray]:
         """All groups as ``a1,a2|b1;a3|b2;`` and where in that text each group ends."""
         group_a = np.repeat(np.arange(len(stop_a)), np.diff(stop_a, prepend=0))
@@ -199,6 +204,7 @@ def align_tokens(docs: DataFrame, spec: str, model: bytes) -> DataFrame:
             columns = zip(*_aligner(spec, model).rows(part.column(1)), strict=True)
             made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([part.column(0), *made], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+        _aligner(spec, model).forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
 
@@ -275,4 +281,5 @@ def alignment_job(spark: SparkSession, base: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     stored = keep(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
     weighed = add_pair_counts(stored, keep(pair_counts(stored)))
-    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    # written here, because links reach the tasks in smaller batches that way
+    return keep(weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pairlens.llm import alignment
@@ -83,3 +84,20 @@ def test_no_tokens_at_all(spark):
         aligned = alignment.align_tokens(some, tokenizer_json("byte_bpe_50k.json"), alignment.piece_model())
         rows = alignment.add_pair_counts(aligned, alignment.pair_counts(aligned)).collect()
         assert [(r.n_a, r.groups, r.n_best, r.count_sum) for r in rows] == [(0, "", 0, 0)] * some.count()
+
+
+@has_tokenizers
+def test_workers_keep_no_fragments_after_a_task(spark):
+    spec, model = tokenizer_json("byte_bpe_50k.json"), alignment.piece_model()
+
+    def remembered(batches):
+        for _ in batches:
+            pass
+        if alignment._aligner.cache_info().currsize:
+            encoders = alignment._aligner(spec, model)
+            yield pa.RecordBatch.from_arrays([pa.array([len(encoders.a.seen) + len(encoders.b.seen)])], names=["n"])
+
+    docs = spark.createDataFrame([(k, f"some words and number {k}") for k in range(40)], "doc_id long, text string").repartition(4)
+    assert alignment.align_tokens(docs, spec, model).where("n_a > 0").count() == 40
+    found = [r.n for r in spark.range(0, 8, 1, 4).mapInArrow(remembered, "n long").collect()]
+    assert found and not any(found)
