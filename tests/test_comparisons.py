@@ -6,13 +6,15 @@ import datetime as dt
 import math
 import random
 import struct
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pairlens.operators import bars, dollars, news, returns
 from pairlens.operators.asof import latest_at_or_before
-from pairlens.plans import ingest, jobs
+from pairlens.plans import compare, ingest, jobs
 from pairlens.sources.tables import price_scan, write_prices
 from tests.compare import assert_same_frames
 
@@ -187,3 +189,13 @@ def test_daily_overlay_is_both_overlays(spark, small_dir):
     both = series.daily_overlay(pairs, closes)
     assert_same_frames(both.drop("normalized1", "normalized2"), series.price_overlay(pairs, closes))
     assert_same_frames(both.drop("close1", "close2"), series.normalized_overlay(pairs, closes))
+
+
+def test_charts_are_compressed_over_long_distances(spark, scratch_dir):
+    closes = spark.createDataFrame([(t, DAY + dt.timedelta(days=d), d + 1.0) for t in "AB" for d in range(7)],
+                                   "ticker string, trade_date date, close double")
+    compare.write_charts(closes, spark.createDataFrame([("A", "B")], "ticker1 string, ticker2 string"), scratch_dir)
+    for name, rows in (("yearly_overlay", 1), ("daily_overlay", 7)):
+        assert spark.read.parquet(f"{scratch_dir}/{name}").count() == rows
+        files = [pq.ParquetFile(f).metadata for f in Path(scratch_dir, name).glob("*.parquet")]
+        assert {f.row_group(0).column(0).compression for f in files if f.num_row_groups} == {"ZSTD"}
