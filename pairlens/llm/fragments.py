@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import ctypes
 import os
 from array import array
 
 import numpy as np
 import pyarrow as pa
 
-from pairlens.llm.text import utf8
+from pairlens.llm.text import release_memory, utf8
 
 #: About how many bytes each Python worker spends on fragments it has encoded.
 REMEMBERED = 80_000_000
@@ -45,12 +44,9 @@ class FragmentEncoder:
         self.held = 0
 
     def forget(self) -> None:
-        """Frees what is remembered; Python workers live on after a task and share their executor's memory."""
+        """Frees what is remembered."""
         self.seen, self.held = {}, 0
-        pa.default_memory_pool().release_unused()
-        # glibc keeps freed memory until it is asked for it; other C libraries lack the call
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        release_memory()
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in a run of at least three bytes where a new fragment begins."""
