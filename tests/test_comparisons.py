@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pairlens.operators import bars, dollars, news, returns
+from pairlens.operators import bars, dollars, news, returns, series
 from pairlens.operators.asof import latest_at_or_before
 from pairlens.plans import compare, ingest, jobs
 from pairlens.sources.tables import price_scan, write_prices
@@ -199,3 +199,25 @@ def test_charts_are_compressed_over_long_distances(spark, scratch_dir):
         assert spark.read.parquet(f"{scratch_dir}/{name}").count() == rows
         files = [pq.ParquetFile(f).metadata for f in Path(scratch_dir, name).glob("*.parquet")]
         assert {f.row_group(0).column(0).compression for f in files if f.num_row_groups} == {"ZSTD"}
+
+
+def test_each_side_of_a_pair_is_laid_out_beside_its_closes(spark):
+    day = dt.date.fromisoformat
+    closes = spark.createDataFrame(
+        [("A", day("2019-12-31"), 10.0), ("A", day("2020-12-31"), 20.0), ("A", day("2022-01-03"), 5.0),
+         ("B", day("2020-12-31"), 4.0), ("B", day("2021-01-04"), 8.0), ("Z", day("2020-01-02"), 0.0), ("Z", day("2020-01-03"), 3.0)],
+        "ticker string, trade_date date, close double")
+    pairs = spark.createDataFrame([("A", "B"), ("B", "B"), ("Z", "A"), ("A", "none"), ("A", "B")], "ticker1 string, ticker2 string")
+    rebased, aligned = series.normalized_prices(pairs, closes), series.align_pair_history(pairs, closes)
+    assert sorted((r.ticker1, r.ticker2, r.side, str(r.trade_date), r.normalized_price) for r in rebased.where("ticker1 != 'Z'").collect()) == [
+        ("A", "B", 1, "2019-12-31", 4.0), ("A", "B", 1, "2020-12-31", 8.0), ("A", "B", 1, "2022-01-03", 2.0),
+        ("A", "B", 2, "2020-12-31", 4.0), ("A", "B", 2, "2021-01-04", 8.0),
+        *(("B", "B", n, d, p) for n in (1, 2) for d, p in (("2020-12-31", 4.0), ("2021-01-04", 8.0)))]
+    assert sorted((r.side, r.normalized_price) for r in rebased.where("ticker1 = 'Z' AND side = 2").collect()) == [(2, 0.0)] * 3
+    assert [r.normalized_price for r in rebased.where("ticker1 = 'Z' AND side = 1").collect()] == [None, None]
+    assert sorted((r.side, str(r.common_start), str(r.trade_date), r.close) for r in aligned.where("ticker1 = 'A'").collect()) == [
+        (1, "2020-12-31", "2020-12-31", 20.0), (1, "2020-12-31", "2022-01-03", 5.0),
+        (2, "2020-12-31", "2020-12-31", 4.0), (2, "2020-12-31", "2021-01-04", 8.0)]
+    # most of the time would go into handing so many rows over from Python
+    for df in (rebased,):
+        assert "MapInArrow" not in df._jdf.queryExecution().toString()
