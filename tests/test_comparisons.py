@@ -219,5 +219,5 @@ def test_each_side_of_a_pair_is_laid_out_beside_its_closes(spark):
         (1, "2020-12-31", "2020-12-31", 20.0), (1, "2020-12-31", "2022-01-03", 5.0),
         (2, "2020-12-31", "2020-12-31", 4.0), (2, "2020-12-31", "2021-01-04", 8.0)]
     # most of the time would go into handing so many rows over from Python
-    for df in (rebased,):
+    for df in (rebased, aligned):
         assert "MapInArrow" not in df._jdf.queryExecution().toString()
