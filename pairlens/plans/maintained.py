@@ -101,28 +101,29 @@ def read_table(spark: SparkSession, path: str, parts: Sequence | None = None) ->
     return read if wanted else read.where(F.lit(False))
 
 
-def _touched(incoming: DataFrame) -> list:
-    return [r[0] for r in incoming.select(PART).distinct().collect()]
+def _touched(incoming: DataFrame, folders: dict[str, str]) -> list | None:
+    """The partitions ``incoming`` has rows for, which takes a pass over it; None if the table has no rows to merge them with."""
+    return [r[0] for r in incoming.select(PART).distinct().collect()] if folders else None
 
 
-def _with_stored(spark: SparkSession, path: str, parts: list, incoming: DataFrame) -> DataFrame | None:
+def _with_stored(path: str, folders: dict[str, str], parts: list | None, incoming: DataFrame) -> DataFrame | None:
     """The stored rows of the touched partitions, or None if there are none."""
-    _, folders = _published(spark, path)
-    found = [f"{path}/{folders[f]}/{f}" for f in map(_folder, parts) if f in folders]
+    found = [f"{path}/{folders[f]}/{f}" for f in map(_folder, parts or []) if f in folders]
     if not found:
         return None
-    return (spark.read.schema(incoming.schema).option("basePath", path).parquet(*found)
+    return (incoming.sparkSession.read.schema(incoming.schema).option("basePath", path).parquet(*found)
             .select(*incoming.columns))
 
 
-def _write(merged: DataFrame, path: str, sort_cols: Sequence[str]) -> None:
-    """Write whole partitions to a new version folder, then publish them."""
+def _write(merged: DataFrame, path: str, sort_cols: Sequence[str], number: int, folders: dict[str, str]) -> int:
+    """Write whole partitions to a new version folder, then publish them after list ``number``; returns how many there are."""
     spark = merged.sparkSession
-    number, folders = _published(spark, path)
     version = f"version=v{uuid.uuid4().hex}"
     spread_by_part(merged, *sort_cols).write.partitionBy(PART).parquet(f"{path}/{version}")
     written = [n for n in _names(spark, f"{path}/{version}") if n.startswith(f"{PART}=")]
-    _publish(spark, path, number + 1, folders | dict.fromkeys(written, version))
+    if written:
+        _publish(spark, path, number + 1, folders | dict.fromkeys(written, version))
+    return len(written)
 
 
 def merge_greatest(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
@@ -133,21 +134,20 @@ def merge_greatest(spark: SparkSession, path: str, incoming: DataFrame, keys: Se
     the number of partitions rewritten."""
     keys, order = list(keys), list(order)
     rest = [c for c in incoming.columns if c not in keys and c not in order and c != PART]
-    parts = _touched(incoming)
-    if not parts:
+    number, folders = _published(spark, path)
+    parts = _touched(incoming, folders)
+    if parts == []:
         return 0
-    stored = _with_stored(spark, path, parts, incoming)
+    stored = _with_stored(path, folders, parts, incoming)
     both = incoming if stored is None else incoming.unionByName(stored)
     if not order + rest:
-        _write(both.select(*keys, PART).distinct().select(*incoming.columns), path, keys)
-        return len(parts)
+        return _write(both.select(*keys, PART).distinct().select(*incoming.columns), path, keys, number, folders)
     pick = F.max if keep == "max" else F.min
     merged = (both.groupBy(*keys, PART)
               .agg(pick(F.struct(*[F.col(c) for c in order + rest])).alias("_w"))
               .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest], PART)
               .select(*incoming.columns))
-    _write(merged, path, keys)
-    return len(parts)
+    return _write(merged, path, keys, number, folders)
 
 
 def replace_keys(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str]) -> int:
@@ -158,13 +158,11 @@ def replace_keys(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequ
     delete a partition. ``incoming`` must carry the ``part`` column.
     """
     keys = list(keys)
-    parts = _touched(incoming)
-    if not parts:
+    number, folders = _published(spark, path)
+    parts = _touched(incoming, folders)
+    if parts == []:
         return 0
-    stored = _with_stored(spark, path, parts, incoming)
-    if stored is None:
-        _write(incoming, path, keys)
-    else:
-        kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti")
-        _write(kept.unionByName(incoming), path, keys)
-    return len(parts)
+    stored = _with_stored(path, folders, parts, incoming)
+    if stored is not None:
+        incoming = stored.join(incoming.select(*keys).distinct(), keys, "left_anti").unionByName(incoming)
+    return _write(incoming, path, keys, number, folders)

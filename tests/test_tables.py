@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from pairlens.operators import bars, news, profiles, series
-from pairlens.plans import ingest, jobs
+from pairlens.plans import ingest, jobs, maintained as mt
 from tests.compare import assert_same_frames
 
 
@@ -92,3 +92,25 @@ def test_request_outputs_are_written_per_request(spark, small_dir, scratch_dir):
     overlay = spark.read.parquet(os.path.join(scratch_dir, "price_overlay")).where("start_date = DATE'2015-01-01'")
     requested = overlay.select("ticker1", "ticker2").distinct()
     assert_same_frames(overlay.drop("start_date"), series.price_overlay(requested, history.where("trade_date >= '2015-01-01'")))
+
+
+def test_a_batch_for_an_empty_table_is_read_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(k):
+        read.add(1)
+        return True
+
+    rows = spark.createDataFrame([("A", 1, 0), ("A", 2, 0), ("B", None, 1), ("B", None, 1), (None, 3, None)], "k string, v long, part int")
+    for name, merge in {"greatest": lambda path, df: mt.merge_greatest(spark, path, df, ["k"], ["v"]),
+                        "replaced": lambda path, df: mt.replace_keys(spark, path, df, ["k"])}.items():
+        before, path = read.value, f"{scratch_dir}/{name}"
+        assert merge(path, rows.where("false")) == 0 and not mt.table_exists(spark, path)
+        assert merge(path, rows.where(counted("k"))) == 3 and read.value - before == 5
+        stored = mt.read_table(spark, path)
+        kept = sorted(map(tuple, stored.collect()), key=str)
+        assert kept == ([("A", 2), ("B", None), (None, 3)] if name == "greatest" else [("A", 1), ("A", 2), ("B", None), ("B", None), (None, 3)])
+        # later batches, empty or repeated, leave the rows as they are
+        assert merge(path, rows.where("false")) == 0 and merge(path, rows.where("part = 0")) == 1
+        assert sorted(map(tuple, mt.read_table(spark, path).collect()), key=str) == kept
